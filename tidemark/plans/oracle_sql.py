@@ -1,0 +1,7 @@
+"""Reference SQL stating what several jobs return, for checking them with DuckDB.
+
+Each constant is plain SQL over the tables as views under their own names;
+``ORACLES`` maps a job's registered name to its SQL.
+"""
+
+ORACLES: dict[str, str] = {}
