@@ -156,3 +156,176 @@ def export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.read_feed(spark, ws.path("share/changes"), 0)
 
 
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+# The change feed without pre-images, metadata renamed, post-images labelled update.
+CHANGES_SQL = """
+SELECT origin, amount,
+       CASE WHEN _change_type = 'update_postimage' THEN 'update' ELSE _change_type END AS change_type,
+       _commit_version AS commit_version, _commit_timestamp AS commit_timestamp
+FROM flight_changes WHERE _change_type <> 'update_preimage'
+"""
+
+# Newest-first order of a key's changes inside the change set.
+NEWEST_FIRST_SQL = """commit_version DESC, CASE WHEN change_type = 'delete' THEN 0 ELSE 1 END DESC,
+  amount DESC NULLS LAST, CASE WHEN change_type = 'update' THEN 1 ELSE 0 END DESC"""
+
+FEED_FROM_VERSION_SQL = "SELECT * FROM flight_changes WHERE _commit_version >= 200"
+
+FEED_IN_TIME_RANGE_SQL = """
+SELECT * FROM flight_changes
+WHERE _commit_timestamp >= TIMESTAMPTZ '2026-02-10 00:00:00+00'
+  AND _commit_timestamp < TIMESTAMPTZ '2026-02-20 00:00:00+00'
+"""
+
+CHANGE_SET_SQL = f"""
+WITH c AS ({CHANGES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY origin ORDER BY {NEWEST_FIRST_SQL}) AS rn FROM c)
+SELECT origin, amount, change_type, commit_version, commit_timestamp FROM r WHERE rn = 1
+"""
+
+CHANGES_NUMBERED_SQL = f"""
+WITH c AS ({CHANGES_SQL})
+SELECT origin, amount, change_type, commit_version,
+       CAST(row_number() OVER (PARTITION BY origin ORDER BY {NEWEST_FIRST_SQL}) AS INTEGER) AS rn
+FROM c
+"""
+
+EARLIEST_CHANGES_SQL = f"""
+WITH c AS ({CHANGES_SQL}),
+r AS (SELECT *, rank() OVER (PARTITION BY origin ORDER BY commit_version) AS rk FROM c)
+SELECT origin, amount, change_type, commit_version, commit_timestamp FROM r WHERE rk = 1
+"""
+
+FEED_PREVIEW_SQL = """
+SELECT * FROM flight_changes
+ORDER BY _commit_version, origin NULLS FIRST, _change_type, amount NULLS FIRST LIMIT 5
+"""
+
+DEDUPLICATED_FEED_SQL = "SELECT DISTINCT * FROM flight_changes"
+
+VALIDATED_FEED_SQL = """
+WITH d AS (
+  SELECT origin, amount, _change_type, _commit_version, _commit_timestamp, count(*) AS copies
+  FROM flight_changes GROUP BY ALL),
+im AS (
+  SELECT origin, _commit_version,
+         count(*) FILTER (WHERE _change_type = 'update_preimage') AS pre,
+         count(*) FILTER (WHERE _change_type = 'update_postimage') AS post
+  FROM d GROUP BY ALL),
+fi AS (SELECT origin, min(_commit_version) AS first_ins FROM flight_changes
+       WHERE _change_type = 'insert' GROUP BY origin),
+f AS (
+  SELECT d.*, list_filter([
+    CASE WHEN d.origin IS NULL THEN 'null_origin' END,
+    CASE WHEN d._change_type IN ('update_preimage', 'update_postimage', 'delete')
+          AND (fi.first_ins IS NULL OR fi.first_ins > d._commit_version) THEN 'orphan' END,
+    CASE WHEN d.copies > 1 THEN 'repeated' END,
+    CASE WHEN d._change_type IN ('update_preimage', 'update_postimage') AND im.pre <> im.post
+         THEN 'unpaired_image' END], lambda x: x IS NOT NULL) AS reasons
+  FROM d
+  LEFT JOIN im ON d.origin IS NOT DISTINCT FROM im.origin AND d._commit_version = im._commit_version
+  LEFT JOIN fi ON d.origin IS NOT DISTINCT FROM fi.origin)
+SELECT origin, amount, _change_type, _commit_version, copies, reasons FROM f WHERE len(reasons) > 0
+"""
+
+VERSION_SUMMARY_SQL = """
+SELECT _commit_version, max(_commit_timestamp) AS _commit_timestamp, count(*) AS rows,
+       count(*) FILTER (WHERE _change_type = 'insert') AS inserts,
+       count(*) FILTER (WHERE _change_type = 'update_preimage') AS update_preimages,
+       count(*) FILTER (WHERE _change_type = 'update_postimage') AS update_postimages,
+       count(*) FILTER (WHERE _change_type = 'delete') AS deletes,
+       count(DISTINCT origin) AS keys
+FROM flight_changes GROUP BY _commit_version
+"""
+
+EMPTY_VERSIONS_SQL = """
+SELECT v AS version FROM range(1, (SELECT max(_commit_version) FROM flight_changes) + 1) t(v)
+WHERE v NOT IN (SELECT DISTINCT _commit_version FROM flight_changes)
+"""
+
+BUSIEST_KEYS_SQL = """
+SELECT origin, count(*) AS rows, count(*) / (SELECT count(*) FROM flight_changes) AS share
+FROM flight_changes WHERE origin IS NOT NULL GROUP BY origin ORDER BY rows DESC, origin LIMIT 10
+"""
+
+BUSIEST_KEY_HISTORY_SQL = """
+SELECT * FROM flight_changes WHERE origin = (
+  SELECT origin FROM flight_changes WHERE origin IS NOT NULL
+  GROUP BY origin ORDER BY count(*) DESC, origin LIMIT 1)
+"""
+
+TIED_CHANGES_SQL = """
+WITH r AS (SELECT *, count(*) AS n FROM flight_changes WHERE _change_type <> 'update_preimage' GROUP BY ALL)
+SELECT origin, _commit_version, sum(n) AS rows, count(*) AS distinct_rows
+FROM r GROUP BY origin, _commit_version HAVING sum(n) >= 2
+"""
+
+REINSERTED_KEYS_SQL = """
+WITH ins AS (SELECT DISTINCT origin, _commit_version AS v FROM flight_changes WHERE _change_type = 'insert'),
+del AS (SELECT DISTINCT origin, _commit_version AS v FROM flight_changes WHERE _change_type = 'delete'),
+d AS (SELECT del.origin, min(del.v) AS d FROM del
+      WHERE EXISTS (SELECT 1 FROM ins WHERE ins.origin IS NOT DISTINCT FROM del.origin AND ins.v > del.v)
+      GROUP BY del.origin)
+SELECT d.origin, d.d AS delete_version, min(ins.v) AS reinsert_version, count(*) AS reinserts
+FROM d JOIN ins ON ins.origin IS NOT DISTINCT FROM d.origin AND ins.v > d.d
+GROUP BY d.origin, d.d
+"""
+
+PREIMAGE_MISMATCHES_SQL = f"""
+WITH c AS ({CHANGES_SQL}),
+pre AS (SELECT DISTINCT origin, _commit_version, amount FROM flight_changes
+        WHERE _change_type = 'update_preimage' AND origin IS NOT NULL),
+cand AS (
+  SELECT pre.origin, pre._commit_version, pre.amount, c.commit_version AS pv, c.change_type AS pt,
+         c.amount AS pa,
+         row_number() OVER (PARTITION BY pre.origin, pre._commit_version, pre.amount
+                            ORDER BY c.commit_version DESC, CASE WHEN c.change_type = 'delete' THEN 0 ELSE 1 END DESC,
+                                     c.amount DESC NULLS LAST,
+                                     CASE WHEN c.change_type = 'update' THEN 1 ELSE 0 END DESC) AS rn
+  FROM pre LEFT JOIN c ON c.origin = pre.origin AND c.commit_version < pre._commit_version),
+prior AS (SELECT * FROM cand WHERE rn = 1)
+SELECT origin, _commit_version, amount, pv AS prior_version,
+       CASE WHEN pt = 'update' THEN 'update_postimage' ELSE pt END AS prior_change_type, pa AS prior_amount
+FROM prior WHERE pv IS NULL OR pt = 'delete' OR amount IS DISTINCT FROM pa
+"""
+
+TABLE_AT_VERSION_SQL = f"""
+WITH c AS ({CHANGES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY origin ORDER BY {NEWEST_FIRST_SQL}) AS rn FROM c
+      WHERE commit_version <= 180)
+SELECT origin, amount, commit_version AS latest_version FROM r WHERE rn = 1 AND change_type <> 'delete'
+"""
+
+CURRENT_TABLE_SQL = TABLE_AT_VERSION_SQL.replace("WHERE commit_version <= 180", "")
+
+CHANGES_BETWEEN_SQL = f"""
+WITH c AS ({CHANGES_SQL}),
+ra AS (SELECT *, row_number() OVER (PARTITION BY origin ORDER BY {NEWEST_FIRST_SQL}) AS rn FROM c
+       WHERE commit_version <= 120),
+rb AS (SELECT *, row_number() OVER (PARTITION BY origin ORDER BY {NEWEST_FIRST_SQL}) AS rn FROM c
+       WHERE commit_version <= 240),
+a AS (SELECT origin, amount, commit_version FROM ra WHERE rn = 1 AND change_type <> 'delete'),
+b AS (SELECT origin, amount, commit_version FROM rb WHERE rn = 1 AND change_type <> 'delete')
+SELECT CASE WHEN a.commit_version IS NOT NULL THEN a.origin ELSE b.origin END AS origin,
+       CASE WHEN a.commit_version IS NOT NULL AND b.commit_version IS NOT NULL THEN 'update'
+            WHEN b.commit_version IS NOT NULL THEN 'insert' ELSE 'delete' END AS change_type,
+       a.amount AS amount_before, b.amount AS amount_after, b.commit_version AS version_after
+FROM a FULL JOIN b ON a.origin IS NOT DISTINCT FROM b.origin
+WHERE NOT (a.commit_version IS NOT NULL AND b.commit_version IS NOT NULL AND a.amount IS NOT DISTINCT FROM b.amount)
+"""
+
+TABLE_HISTORY_SQL = f"""
+WITH c AS ({CHANGES_SQL}),
+v AS (SELECT range AS version FROM range(1, (SELECT max(_commit_version) FROM flight_changes) + 1)),
+r AS (SELECT v.version, c.*, row_number() OVER (PARTITION BY v.version, c.origin ORDER BY {NEWEST_FIRST_SQL}) AS rn
+      FROM v JOIN c ON c.commit_version <= v.version),
+s AS (SELECT * FROM r WHERE rn = 1 AND change_type <> 'delete')
+SELECT v.version, count(s.version) AS rows, coalesce(sum(s.amount), 0) AS total_amount,
+       max(s.commit_version) AS max_latest_version
+FROM v LEFT JOIN s ON s.version = v.version GROUP BY v.version
+"""
+
+EXPORTED_FEED_SQL = "SELECT * FROM flight_changes"

@@ -16,7 +16,7 @@ from tidemark.operators import replicas as rp
 from tidemark.operators.changes import compact_changes, earliest_change_per_key, feed_to_changes
 from tidemark.operators.state import table_state
 from tidemark.plans import recipients as rc
-from tidemark.plans.feed_jobs import FEED_TABLE, load_feed
+from tidemark.plans.feed_jobs import CHANGE_SET_SQL, CHANGES_SQL, CURRENT_TABLE_SQL, FEED_TABLE, load_feed
 from tidemark.plans.replica import ReplicaTable, full_refresh, incremental_sync
 from tidemark.schemas import REPLICA_SCHEMA, TABLE_SCHEMA
 from tidemark.sources.feed import read_feed
@@ -206,3 +206,175 @@ def stream_sync_recipient(spark: SparkSession, tables_dir: str, recipient_id: in
     table = rc.load_replica(ws, read_table(spark, tables_dir, "replica_rows"), recipient_id)
     streaming_sync(table, feed_path, ws.path("_checkpoint"))
     return table.read()
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+
+def _changes_from(position_sql: str) -> str:
+    """The latest change set of the feed read from a position given as a scalar SQL expression."""
+    return CHANGE_SET_SQL.replace("WHERE _change_type <> 'update_preimage'",
+                                  f"WHERE _change_type <> 'update_preimage' AND _commit_version >= ({position_sql})")
+
+
+def _upsert_merge_sql(target: str, changes: str) -> str:
+    """The default merge of a change set (CTE ``c``) into a replica (CTE ``t``)."""
+    return f"""
+WITH t AS ({target}), c AS ({changes}),
+j AS (SELECT t.*, c.amount AS c_amount, c.change_type, c.commit_version,
+             c.commit_version IS NOT NULL AND (t.latest_version IS NULL OR t.latest_version < c.commit_version) AS older
+      FROM t LEFT JOIN c ON t.origin IS NOT DISTINCT FROM c.origin)
+SELECT origin, CASE WHEN older THEN c_amount ELSE amount END AS amount,
+       CASE WHEN older THEN commit_version ELSE latest_version END AS latest_version
+FROM j WHERE NOT (older AND change_type = 'delete')
+UNION ALL
+SELECT origin, amount, commit_version FROM c
+WHERE change_type <> 'delete' AND NOT EXISTS (SELECT 1 FROM t WHERE t.origin IS NOT DISTINCT FROM c.origin)
+"""
+
+
+REPLICA_102_SQL = "SELECT origin, amount, latest_version FROM replica_rows WHERE recipient_id = 102"
+
+MERGE_UPSERT_SQL = _upsert_merge_sql(REPLICA_102_SQL, CHANGE_SET_SQL)
+
+MERGE_GUARDED_SQL = f"""
+WITH t AS ({REPLICA_102_SQL}), c AS ({CHANGE_SET_SQL}),
+j AS (SELECT t.*, c.amount AS c_amount, c.change_type, c.commit_version,
+             c.change_type IN ('update', 'delete') AND t.latest_version < c.commit_version AS hit
+      FROM t LEFT JOIN c ON t.origin = c.origin)
+SELECT origin, CASE WHEN hit THEN c_amount ELSE amount END AS amount,
+       CASE WHEN hit THEN commit_version ELSE latest_version END AS latest_version
+FROM j WHERE NOT (coalesce(hit, false) AND change_type = 'delete')
+UNION ALL
+SELECT origin, amount, commit_version FROM c
+WHERE change_type <> 'delete' AND NOT EXISTS (SELECT 1 FROM t WHERE t.origin = c.origin)
+"""
+
+MERGE_UNGUARDED_SQL = f"""
+WITH t AS ({REPLICA_102_SQL}), c AS ({CHANGE_SET_SQL}),
+j AS (SELECT t.*, c.amount AS c_amount, c.change_type, c.commit_version
+      FROM t LEFT JOIN c ON t.origin IS NOT DISTINCT FROM c.origin)
+SELECT origin, CASE WHEN commit_version IS NOT NULL THEN c_amount ELSE amount END AS amount,
+       coalesce(commit_version, latest_version) AS latest_version
+FROM j WHERE change_type IS DISTINCT FROM 'delete'
+UNION ALL
+SELECT origin, amount, commit_version FROM c
+WHERE change_type <> 'delete' AND NOT EXISTS (SELECT 1 FROM t WHERE t.origin IS NOT DISTINCT FROM c.origin)
+"""
+
+DELETE_KEYS_SQL = f"""
+WITH t AS ({REPLICA_102_SQL}), c AS ({CHANGE_SET_SQL})
+SELECT * FROM t WHERE NOT EXISTS (
+  SELECT 1 FROM c WHERE c.change_type = 'delete' AND c.origin IS NOT DISTINCT FROM t.origin)
+"""
+
+UPSERT_KEYS_SQL = f"""
+WITH t AS ({REPLICA_102_SQL}), c AS ({CHANGE_SET_SQL}), u AS (SELECT * FROM c WHERE change_type IN ('insert', 'update'))
+SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.origin IS NOT DISTINCT FROM t.origin)
+UNION ALL SELECT origin, amount, commit_version FROM u
+"""
+
+APPEND_CHANGES_SQL = f"""
+WITH t AS ({REPLICA_102_SQL}), c AS ({CHANGE_SET_SQL})
+SELECT * FROM t UNION ALL SELECT origin, amount, commit_version FROM c WHERE change_type <> 'delete'
+"""
+
+REPLICA_104_SQL = "SELECT origin, amount, latest_version FROM replica_rows WHERE recipient_id = 104"
+
+SYNC_RECIPIENT_SQL = _upsert_merge_sql(
+    REPLICA_104_SQL,
+    _changes_from("SELECT coalesce(max(latest_version), 0) FROM replica_rows WHERE recipient_id = 104"))
+
+STREAM_SYNC_RECIPIENT_SQL = SYNC_RECIPIENT_SQL
+
+SYNC_RECIPIENT_UNGUARDED_SQL = f"""
+WITH t AS (SELECT origin, amount, latest_version FROM replica_rows WHERE recipient_id = 103),
+c0 AS ({CHANGES_SQL}),
+c1 AS (SELECT * FROM c0 WHERE origin IS NOT NULL
+       AND commit_version >= (SELECT coalesce(max(latest_version), 0) FROM t)),
+top AS (SELECT *, rank() OVER (PARTITION BY origin ORDER BY commit_version DESC) AS rk FROM c1),
+c AS (SELECT * FROM top WHERE rk = 1
+      QUALIFY count(*) OVER (PARTITION BY origin) = 1),
+j AS (SELECT t.*, c.amount AS c_amount, c.change_type, c.commit_version
+      FROM t LEFT JOIN c ON t.origin = c.origin)
+SELECT origin, CASE WHEN commit_version IS NOT NULL THEN c_amount ELSE amount END AS amount,
+       coalesce(commit_version, latest_version) AS latest_version
+FROM j WHERE change_type IS DISTINCT FROM 'delete'
+UNION ALL
+SELECT origin, amount, commit_version FROM c
+WHERE change_type <> 'delete' AND NOT EXISTS (SELECT 1 FROM t WHERE t.origin = c.origin)
+"""
+
+POSITIONS_SQL = """
+SELECT r.recipient_id, coalesce(max(x.latest_version), 0) AS position
+FROM recipients r LEFT JOIN replica_rows x USING (recipient_id) GROUP BY r.recipient_id
+"""
+
+RECIPIENT_LAG_SQL = f"""
+WITH p AS ({POSITIONS_SQL}),
+vt AS (SELECT _commit_version AS v, max(_commit_timestamp) AS ts FROM flight_changes GROUP BY 1),
+top AS (SELECT max(v) AS fv FROM vt)
+SELECT p.recipient_id, p.position, top.fv AS feed_version, top.fv - p.position AS versions_behind,
+       CASE WHEN p.position = 0 THEN NULL ELSE
+         CAST(floor((epoch_us((SELECT ts FROM vt WHERE v = top.fv)) - epoch_us(vt.ts)) / 1000000) AS BIGINT) END
+         AS lag_seconds
+FROM p CROSS JOIN top LEFT JOIN vt ON vt.v = p.position
+"""
+
+REPLICA_HEALTH_SQL = """
+SELECT r.recipient_id, count(x.recipient_id) AS rows, count(DISTINCT x.origin) AS keys,
+       count(x.recipient_id) FILTER (WHERE x.origin IS NULL) AS null_origin_rows,
+       count(x.recipient_id) FILTER (WHERE x.latest_version IS NULL) AS null_version_rows,
+       coalesce(sum(x.amount), 0) AS total_amount, coalesce(max(x.latest_version), 0) AS position
+FROM recipients r LEFT JOIN replica_rows x USING (recipient_id) GROUP BY r.recipient_id
+"""
+
+REPLICA_DUPLICATES_SQL = """
+SELECT recipient_id, origin, count(*) AS rows, count(DISTINCT amount) AS distinct_amounts
+FROM replica_rows GROUP BY recipient_id, origin HAVING count(*) >= 2
+"""
+
+SNAPSHOT_DUPLICATES_SQL = """
+SELECT snapshot_id, origin, count(*) AS rows, count(DISTINCT amount) AS distinct_amounts
+FROM origin_snapshots GROUP BY snapshot_id, origin HAVING count(*) >= 2
+"""
+
+SKIPPED_CHANGES_SQL = f"""
+WITH p AS ({POSITIONS_SQL}), c AS ({CHANGE_SET_SQL})
+SELECT x.recipient_id, x.origin, c.change_type, c.commit_version, x.latest_version AS replica_version
+FROM replica_rows x JOIN p USING (recipient_id)
+JOIN c ON c.origin IS NOT DISTINCT FROM x.origin AND c.commit_version >= p.position
+WHERE x.latest_version IS NOT NULL AND x.latest_version >= c.commit_version
+"""
+
+RECONCILE_REPLICAS_SQL = f"""
+WITH s AS ({CURRENT_TABLE_SQL}),
+a AS (SELECT recipient_id FROM recipients WHERE active),
+x AS (SELECT * FROM replica_rows WHERE recipient_id IN (SELECT recipient_id FROM a))
+SELECT x.recipient_id, x.origin,
+       CASE WHEN s.latest_version IS NULL THEN 'extra' ELSE 'different' END AS status,
+       x.amount AS replica_amount, s.amount AS source_amount
+FROM x LEFT JOIN s ON x.origin IS NOT DISTINCT FROM s.origin
+WHERE s.latest_version IS NULL OR x.amount IS DISTINCT FROM s.amount
+UNION ALL
+SELECT a.recipient_id, s.origin, 'missing', NULL, s.amount
+FROM a CROSS JOIN s
+WHERE NOT EXISTS (SELECT 1 FROM x WHERE x.recipient_id = a.recipient_id AND x.origin IS NOT DISTINCT FROM s.origin)
+"""
+
+GUARDED_MERGE_CONFLICTS_SQL = f"""
+WITH g AS (SELECT recipient_id FROM recipients WHERE merge_mode = 'guarded' AND keep_rule = 'earliest'),
+p AS (SELECT g.recipient_id, coalesce(max(x.latest_version), 0) AS position
+      FROM g LEFT JOIN replica_rows x USING (recipient_id) GROUP BY g.recipient_id),
+c AS ({CHANGES_SQL}),
+e AS (SELECT p.recipient_id, c.* FROM p JOIN c ON c.commit_version >= p.position
+      QUALIFY rank() OVER (PARTITION BY p.recipient_id, c.origin ORDER BY c.commit_version) = 1),
+x AS (SELECT *, row_number() OVER () AS row_id FROM replica_rows WHERE recipient_id IN (SELECT recipient_id FROM g))
+SELECT x.recipient_id, x.origin, x.amount, x.latest_version, count(*) AS modifying_changes
+FROM x JOIN e ON e.recipient_id = x.recipient_id AND e.origin = x.origin
+WHERE e.change_type IN ('update', 'delete') AND x.latest_version < e.commit_version
+GROUP BY x.row_id, x.recipient_id, x.origin, x.amount, x.latest_version HAVING count(*) >= 2
+"""
+
+REFRESH_PLAIN_REPLICA_SQL = """
+SELECT origin, amount FROM origin_snapshots WHERE snapshot_id = (SELECT max(snapshot_id) FROM origin_snapshots)
+"""
