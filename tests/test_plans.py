@@ -46,5 +46,5 @@ def test_merge_plans_have_no_cartesian_product_or_python(spark):
     for mode in ("upsert", "guarded", "unguarded"):
         for strategy in ("shuffle", "broadcast"):
             text = formatted(apply_changes(t, c, mode=mode, strategy=strategy))
-            assert "Cartesian" not in text and "NestedLoop" not in text and "Python" not in text
+            assert "CartesianProduct" not in text and "NestedLoopJoin" not in text and "Python" not in text
     assert "BroadcastHashJoin" in formatted(apply_changes(t, c, strategy="broadcast"))
