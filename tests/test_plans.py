@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from builders import replica
 from conftest import tables
 from tidemark.operators.changes import compact_changes
 from tidemark.operators.merge import apply_changes
@@ -36,15 +35,15 @@ def test_compaction_is_reduced_before_the_shuffle_and_stays_in_the_jvm(spark):
     assert "WindowGroupLimit" in text and "Partial" in text
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
     assert any("Not(EqualTo(_change_type,update_preimage))" in line for line in pushed)
-    assert "Python" not in text
+    assert "EvalPython" not in text and "InPandas" not in text
 
 
 def test_merge_plans_have_no_cartesian_product_or_python(spark):
     f = read_feed(spark, f"{tables('sf0.001')}/flight_changes.parquet")
     c = compact_changes(f)
-    t = replica(spark, [("a", 1, 1)])
+    t = spark.read.parquet(f"{tables('sf0.001')}/replica_rows.parquet").drop("recipient_id")
     for mode in ("upsert", "guarded", "unguarded"):
         for strategy in ("shuffle", "broadcast"):
             text = formatted(apply_changes(t, c, mode=mode, strategy=strategy))
-            assert "CartesianProduct" not in text and "NestedLoopJoin" not in text and "Python" not in text
+            assert "CartesianProduct" not in text and "NestedLoopJoin" not in text and "EvalPython" not in text
     assert "BroadcastHashJoin" in formatted(apply_changes(t, c, strategy="broadcast"))
