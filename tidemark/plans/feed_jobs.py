@@ -65,7 +65,7 @@ def deduplicated_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the feed without exact repeats, partitioned by version, and read it back."""
     ws = Workspace(spark, "feed-dedupe")
     out = ws.path("feed")
-    fd.write_feed(quality.dedupe_feed(load_feed(spark, tables_dir)), out)
+    fd.write_feed(quality.dedupe_feed(load_feed(spark, tables_dir)), out, replace_versions=False)
     return fd.read_feed(spark, out)
 
 
@@ -80,7 +80,7 @@ def validated_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = checked.persist()
     flagged = checked.where(F.size("reasons") > 0)
     flagged.write.parquet(ws.path("quarantine"))
-    fd.write_feed(checked.where(F.size("reasons") == 0).select(*FEED_SCHEMA.fieldNames()), ws.path("clean"))
+    fd.write_feed(checked.where(F.size("reasons") == 0).select(*FEED_SCHEMA.fieldNames()), ws.path("clean"), replace_versions=False)
     checked.unpersist()
     return spark.read.parquet(ws.path("quarantine")).select(
         "origin", "amount", FEED_CHANGE_TYPE, FEED_VERSION, "copies", "reasons")
@@ -152,7 +152,7 @@ def export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "export")
     feed = load_feed(spark, tables_dir)
     state.table_state(feed).select("origin", "amount").write.parquet(ws.path("share/snapshot"))
-    fd.write_feed(feed, ws.path("share/changes"))
+    fd.write_feed(feed, ws.path("share/changes"), replace_versions=False)
     return fd.read_feed(spark, ws.path("share/changes"), 0)
 
 

@@ -90,16 +90,21 @@ def full_refresh(table: ReplicaTable, snapshot: DataFrame) -> DataFrame:
     return table.read()
 
 
-def choose_strategy(changes: DataFrame, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> str:
-    """``broadcast`` when the (staged) change set is measured to be small, else ``shuffle``.
+def measure(changes: DataFrame) -> tuple[int, int]:
+    """Rows and estimated bytes of a (staged) change set, in one aggregate.
 
-    The size estimate is one aggregate over the staged change set: the byte
-    length of string columns plus eight bytes for every other column.
+    The estimate is the byte length of string columns plus eight bytes for
+    every other column, plus a fixed per-row overhead.
     """
     widths = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType)
               else F.lit(8) for f in changes.schema.fields]
-    size = changes.agg(F.sum(sum(widths[1:], widths[0]) + F.lit(16)).alias("_b")).first()[0]
-    return "broadcast" if (size or 0) <= max_broadcast_bytes else "shuffle"
+    row = changes.agg(F.count(F.lit(1)), F.sum(sum(widths[1:], widths[0]) + F.lit(16))).first()
+    return int(row[0]), int(row[1] or 0)
+
+
+def choose_strategy(size_bytes: int, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> str:
+    """``broadcast`` when the measured change set fits under the limit, else ``shuffle``."""
+    return "broadcast" if size_bytes <= max_broadcast_bytes else "shuffle"
 
 
 @dataclass
@@ -154,7 +159,7 @@ def incremental_sync(replica: ReplicaTable, feed_path: str, keys=DEFAULT_KEYS, m
         return SyncResult(before, upto, before, 0, "none")
     feed = read_feed(spark, feed_path, before, upto, feed_schema)
     staged = _stage(replica.ws, compact_changes(feed, keys, keep), view)
-    n_changes = staged.count()
+    n_changes, size = measure(staged)
     if n_changes == 0:
         return SyncResult(before, upto, before, 0, "none")
     if mode == "guarded":
@@ -162,7 +167,7 @@ def incremental_sync(replica: ReplicaTable, feed_path: str, keys=DEFAULT_KEYS, m
             raise MergeConflictError(f"guarded merge into {replica.name}: a row would be modified twice")
         strategy = "shuffle"
     else:
-        strategy = choose_strategy(staged, max_broadcast_bytes)
+        strategy = choose_strategy(size, max_broadcast_bytes)
     replica.replace(apply_changes(current, staged, keys, mode, strategy))
     after = sync_position(replica.read())
     log.info("synced %s: position %s -> %s through version %s (%s changes, %s)",

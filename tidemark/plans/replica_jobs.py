@@ -202,7 +202,7 @@ def stream_sync_recipient(spark: SparkSession, tables_dir: str, recipient_id: in
 
     ws = Workspace(spark, "streaming-sync")
     feed_path = ws.path("share/changes")
-    write_feed(load_feed(spark, tables_dir), feed_path)
+    write_feed(load_feed(spark, tables_dir), feed_path, replace_versions=False)
     table = rc.load_replica(ws, read_table(spark, tables_dir, "replica_rows"), recipient_id)
     streaming_sync(table, feed_path, ws.path("_checkpoint"))
     return table.read()

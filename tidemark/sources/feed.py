@@ -44,21 +44,23 @@ def changes_in_time_range(feed: DataFrame, start, end) -> DataFrame:
     return feed.where((F.col(FEED_TIMESTAMP) >= lo) & (F.col(FEED_TIMESTAMP) < hi))
 
 
-def write_feed(feed: DataFrame, path: str) -> None:
-    """Write feed rows, replacing exactly the versions present in ``feed``.
-
-    Dynamic partition overwrite makes the write repeatable: writing a version
-    again replaces that version and leaves every other version alone.  Rows
-    are range-partitioned on (version, row hash) first, so each task writes
-    a contiguous run of versions and a very large version is still split
-    over several tasks.
+def write_feed(feed: DataFrame, path: str, replace_versions: bool = True) -> None:
+    """Write feed rows partitioned by commit version.
+
+    With ``replace_versions`` (the default) the write uses dynamic partition
+    overwrite, which makes it repeatable: writing a version again replaces
+    that version and leaves every other version alone.  Without it the
+    folder must be new, and the rows are written directly.  The
+    ``rebalance`` hint clusters rows by version before the write, and
+    adaptive execution splits a very large version over several tasks and
+    packs small versions together, so files are neither tiny nor huge.
     """
-    spread = F.xxhash64(*[F.col(c) for c in feed.columns])
-    (feed.repartitionByRange(F.col(FEED_VERSION), spread)
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(FEED_VERSION)
-         .parquet(path))
+    writer = feed.hint("rebalance", FEED_VERSION).write.partitionBy(FEED_VERSION)
+    if replace_versions:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
+    writer.parquet(path)
 
 
 def create_empty_feed(spark: SparkSession, path: str, schema: T.StructType = FEED_SCHEMA) -> None:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,10 +79,15 @@ class Publisher:
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        rows = batch.withColumn(FEED_VERSION, F.lit(version).cast("long"))
-        _replace_version(rows.select(*self.schema.fieldNames(), FEED_VERSION), self.table_path)
+        rows = batch.withColumn(FEED_VERSION, F.lit(version).cast("long")).persist()
+        table = rows.select(*self.schema.fieldNames(), FEED_VERSION)
         feed = rows.select(*self.schema.fieldNames(), F.lit(INSERT).alias(FEED_CHANGE_TYPE), FEED_VERSION, FEED_TIMESTAMP)
-        _replace_version(feed, self.feed_path)
+        # The two writes are independent jobs; Spark runs them side by side.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for done in [pool.submit(_replace_version, table, self.table_path),
+                         pool.submit(_replace_version, feed, self.feed_path)]:
+                done.result()
+        rows.unpersist()
         log.info("published version %s", version)
         if self._first_batch is None:
             self._first_batch = batch_id
