@@ -56,6 +56,7 @@ class Publisher:
         self.checkpoint = ws.path(f"{name}/_checkpoint")
         self._stop_at: int | None = None
         self._first_batch: int | None = None
+        self.last_version = 0
         self._reached = threading.Event()
         self.create_tables()
 
@@ -88,6 +89,7 @@ class Publisher:
                          pool.submit(_replace_version, feed, self.feed_path)]:
                 done.result()
         rows.unpersist()
+        self.last_version = version
         log.info("published version %s", version)
         if self._first_batch is None:
             self._first_batch = batch_id
