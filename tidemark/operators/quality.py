@@ -152,12 +152,11 @@ def validate_feed(feed: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
         F.count(F.when(ct == UPDATE_POSTIMAGE, 1)).alias("_post"),
         F.min(F.when(ct == INSERT, F.col(FEED_VERSION))).alias("_ins_here"),
     )
-    first_insert = images.groupBy(*keys).agg(F.min("_ins_here").alias("_first_ins"))
+    # One row per (key, version): the key's first insert comes from a window bounded by its versions.
+    images = images.withColumn("_first_ins", F.min("_ins_here").over(Window.partitionBy(*keys)))
     j = rows.alias("r").join(images.alias("i"), key_match("r", "i", keys, True)
                              & (F.col(f"r.{FEED_VERSION}") == F.col(f"i.{FEED_VERSION}")), "left") \
-            .select("r.*", "i._pre", "i._post")
-    j = j.alias("r").join(first_insert.alias("f"), key_match("r", "f", keys, True), "left") \
-         .select("r.*", "f._first_ins")
+            .select("r.*", "i._pre", "i._post", "i._first_ins")
     is_image = ct.isin(UPDATE_PREIMAGE, UPDATE_POSTIMAGE)
     null_key = None
     for k in keys:
