@@ -149,13 +149,12 @@ def export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder partitioned by commit version; the recipient reads the feed from
     version 0 with the declared schema, so names, order and types are kept.
     """
+    from tidemark.plans.replica import export_table as export
+
     ws = Workspace(spark, "export")
     feed = load_feed(spark, tables_dir)
-    state.table_state(feed).select("origin", "amount").write.parquet(ws.path("share/snapshot"))
-    fd.write_feed(feed, ws.path("share/changes"), replace_versions=False)
-    return fd.read_feed(spark, ws.path("share/changes"), 0)
-
-
+    _, feed_path = export(state.table_state(feed).select("origin", "amount"), feed, ws.path("share"))
+    return fd.read_feed(spark, feed_path, 0)
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return.

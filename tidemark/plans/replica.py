@@ -173,3 +173,40 @@ def incremental_sync(replica: ReplicaTable, feed_path: str, keys=DEFAULT_KEYS, m
     log.info("synced %s: position %s -> %s through version %s (%s changes, %s)",
              replica.name, before, after, upto, n_changes, strategy)
     return SyncResult(before, upto, after, n_changes, strategy)
+
+
+def export_table(snapshot: DataFrame, feed: DataFrame, dest: str) -> tuple[str, str]:
+    """Make a table readable by recipients: ``dest/snapshot`` and ``dest/changes`` (by version).
+
+    Returns the two folders.  Recipients read the snapshot with
+    ``read_snapshot`` and the feed with ``read_feed`` from any version.
+    """
+    from tidemark.sources.feed import write_feed
+
+    snapshot_path, feed_path = f"{dest}/snapshot", f"{dest}/changes"
+    snapshot.write.mode("errorifexists").parquet(snapshot_path)
+    write_feed(feed, feed_path, replace_versions=False)
+    return snapshot_path, feed_path
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType = TABLE_SCHEMA) -> DataFrame:
+    """The current content of an exported table, with its declared schema."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def reset_replication(publisher, tables: list[ReplicaTable], views: list[str] = ()) -> list[ReplicaTable]:
+    """Start over: drop the published table, feed and ingest checkpoint, the replicas and staged views.
+
+    Everything dropped was created by this run's workspace.  The published
+    table, feed and replicas are created again, empty and typed, and the new
+    replica tables are returned; the next publish starts at version 1.
+    """
+    spark = publisher.spark
+    publisher.reset()
+    fresh = []
+    for table in tables:
+        table.drop()
+        fresh.append(ReplicaTable(table.ws, table.short_name, table.schema).create())
+    for view in views:
+        spark.catalog.dropTempView(view)
+    return fresh
