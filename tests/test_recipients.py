@@ -94,3 +94,11 @@ def test_sync_all_agrees_with_single_recipient_syncs(spark, folder):
                 # A conflicting guarded sync leaves the replica as it was.
                 expected.update((rid, *row) for row in rows)
     assert got == expected
+
+
+def test_sync_preview_predicts_the_synced_replica(spark):
+    path = tables("sf0.001")
+    preview = {r["recipient_id"]: r for r in rj.preview_next_syncs(spark, path).collect()}
+    p = preview[104]
+    synced = rj.sync_recipient(spark, path, 104).count()
+    assert p["inserts"] + p["updates"] + p["unchanged"] == synced

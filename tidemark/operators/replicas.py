@@ -147,3 +147,49 @@ def reconcile(recipients: DataFrame, replica_rows: DataFrame, source: DataFrame,
         RECIPIENT, *keys, F.lit("missing").alias("status"),
         F.lit(None).cast("long").alias("replica_amount"), "source_amount")
     return extra_diff.unionByName(missing)
+
+
+def sync_preview(recipients: DataFrame, replica_rows: DataFrame, feed: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
+    """Dry run of every recipient's next default sync: rows inserted, updated, deleted and left alone.
+
+    Uses the same shortcut as ``stale_changes``: the change set from
+    position p is the whole feed's newest-change set restricted to versions
+    >= p.  Replica rows are classified by one join with that change set;
+    inserts are the non-delete changes at or above p minus those whose key
+    the replica holds, where the first term comes from a per-version count
+    table (one row per version) summed from the top.
+    """
+    keys = list(keys)
+    changes = compact_changes(feed, keys, keep="latest")
+    pos = positions(recipients, replica_rows)
+    rr = replica_rows.join(F.broadcast(pos), RECIPIENT)
+    lv, cv = F.col(f"r.{LATEST_VERSION}"), F.col(f"c.{COMMIT_VERSION}")
+    in_range = cv >= F.col("r.position")
+    j = rr.alias("r").join(changes.alias("c"), key_match("r", "c", keys, True) & in_range, "left")
+    matched = cv.isNotNull()
+    older = matched & (lv.isNull() | (lv < cv))
+    is_delete = F.col(f"c.{CHANGE_TYPE}") == "delete"
+    per_row = j.groupBy(F.col(f"r.{RECIPIENT}").alias(RECIPIENT)).agg(
+        F.count(F.when(older & ~is_delete, 1)).alias("updates"),
+        F.count(F.when(older & is_delete, 1)).alias("deletes"),
+        F.count(F.when(~older, 1)).alias("unchanged"),
+    )
+    held = j.where(matched & ~is_delete).select(F.col(f"r.{RECIPIENT}").alias(RECIPIENT),
+                                                *[F.col(f"c.{k}").alias(k) for k in keys]).distinct() \
+            .groupBy(RECIPIENT).agg(F.count(F.lit(1)).alias("_held"))
+    live = changes.where(F.col(CHANGE_TYPE) != "delete").groupBy(COMMIT_VERSION).agg(F.count(F.lit(1)).alias("_n"))
+    top = feed.agg(F.max(FEED_VERSION).alias("_max"))
+    every = top.select(F.explode(F.sequence(F.lit(0).cast("long"), F.col("_max"))).alias(COMMIT_VERSION))
+    # One row per version: the running total from the top is over the commit count, not the data.
+    from_top = Window.orderBy(F.col(COMMIT_VERSION).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    at_or_above = every.join(live, COMMIT_VERSION, "left").select(
+        F.col(COMMIT_VERSION).alias("position"), F.sum(F.coalesce("_n", F.lit(0))).over(from_top).alias("_live"))
+    out = pos.join(at_or_above, "position", "left").join(per_row, RECIPIENT, "left").join(held, RECIPIENT, "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        RECIPIENT, "position",
+        (F.coalesce("_live", zero) - F.coalesce("_held", zero)).cast("long").alias("inserts"),
+        F.coalesce("updates", zero).cast("long").alias("updates"),
+        F.coalesce("deletes", zero).cast("long").alias("deletes"),
+        F.coalesce("unchanged", zero).cast("long").alias("unchanged"),
+    )

@@ -378,3 +378,33 @@ GROUP BY x.row_id, x.recipient_id, x.origin, x.amount, x.latest_version HAVING c
 REFRESH_PLAIN_REPLICA_SQL = """
 SELECT origin, amount FROM origin_snapshots WHERE snapshot_id = (SELECT max(snapshot_id) FROM origin_snapshots)
 """
+
+
+def preview_next_syncs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recipient: rows its next default sync would insert, update, delete and leave alone."""
+    return rp.sync_preview(read_table(spark, tables_dir, "recipients"),
+                           read_table(spark, tables_dir, "replica_rows"), load_feed(spark, tables_dir))
+
+
+PREVIEW_NEXT_SYNCS_SQL = f"""
+WITH p AS ({POSITIONS_SQL}), c AS ({CHANGE_SET_SQL}),
+j AS (SELECT x.recipient_id, x.latest_version, c.change_type, c.commit_version, c.origin AS c_origin
+      FROM replica_rows x JOIN p USING (recipient_id)
+      LEFT JOIN c ON c.origin IS NOT DISTINCT FROM x.origin AND c.commit_version >= p.position),
+r AS (SELECT recipient_id,
+             count(*) FILTER (WHERE commit_version IS NOT NULL AND (latest_version IS NULL OR latest_version < commit_version)
+                              AND change_type <> 'delete') AS updates,
+             count(*) FILTER (WHERE commit_version IS NOT NULL AND (latest_version IS NULL OR latest_version < commit_version)
+                              AND change_type = 'delete') AS deletes,
+             count(*) FILTER (WHERE NOT (commit_version IS NOT NULL AND (latest_version IS NULL OR latest_version < commit_version)))
+               AS unchanged
+      FROM j GROUP BY recipient_id),
+ins AS (SELECT p.recipient_id, count(c.commit_version) AS inserts FROM p
+        LEFT JOIN c ON c.commit_version >= p.position AND c.change_type <> 'delete'
+          AND NOT EXISTS (SELECT 1 FROM replica_rows x WHERE x.recipient_id = p.recipient_id
+                          AND x.origin IS NOT DISTINCT FROM c.origin)
+        GROUP BY p.recipient_id)
+SELECT p.recipient_id, p.position, ins.inserts, coalesce(r.updates, 0) AS updates,
+       coalesce(r.deletes, 0) AS deletes, coalesce(r.unchanged, 0) AS unchanged
+FROM p JOIN ins USING (recipient_id) LEFT JOIN r USING (recipient_id)
+"""
