@@ -78,3 +78,30 @@ def test_streaming_sync_equals_batch_sync(spark, tmp_path):
     # Restarting the stream does not apply committed batches again.
     streaming_sync(streamed, pub.feed_path, ws.path("sync-checkpoint"))
     assert rows(streamed.read()) == rows(batch.read())
+
+
+def test_replaying_a_batch_leaves_table_and_feed_unchanged(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    drop(str(tmp_path / "in"))
+    ws = Workspace(spark, "replay-test")
+    pub = Publisher(ws, str(tmp_path / "in"))
+    pub.publish_available()
+    before_feed, before_table = feed_rows(pub), rows(pub.read_table())
+    # Run batch 1 (version 2) again, as a restart after a failure before its commit would.  A real
+    # replay reuses the batch's logged timestamp; this one is rebuilt by hand, so commit time is not compared.
+    batch = spark.read.schema(pub.schema).option("header", True).csv(str(tmp_path / "in" / "b.csv")) \
+        .withColumn("_commit_timestamp", F.current_timestamp())
+    pub._write_batch(batch, 1)
+    assert feed_rows(pub) == before_feed and rows(pub.read_table()) == before_table
+
+
+def test_rewriting_a_version_replaces_it(spark, tmp_path):
+    from builders import feed as build_feed
+    from tidemark.sources.feed import read_feed, write_feed
+
+    path = str(tmp_path / "feed")
+    write_feed(build_feed(spark, [("a", 1, "insert", 1), ("b", 2, "insert", 2)]), path)
+    write_feed(build_feed(spark, [("c", 3, "insert", 2)]), path)
+    got = rows(read_feed(spark, path).select("origin", "amount", "_commit_version"))
+    assert got == [("a", 1, 1), ("c", 3, 2)]
