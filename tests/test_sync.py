@@ -86,3 +86,17 @@ def test_workspace_refuses_to_delete_foreign_paths(spark, tmp_path):
     ws = Workspace(spark, "guard")
     with pytest.raises(ValueError):
         ws.remove(str(tmp_path))
+
+
+def test_broadcast_limit_follows_the_session(spark):
+    from tidemark.plans.replica import broadcast_limit, choose_strategy
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64MB")
+        assert broadcast_limit(spark) == 64 * 1024 * 1024
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert choose_strategy(10, broadcast_limit(spark)) == "shuffle"
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert choose_strategy(10, broadcast_limit(spark)) == "broadcast"

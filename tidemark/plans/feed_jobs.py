@@ -72,17 +72,17 @@ def deduplicated_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validated_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine malformed feed rows with their reasons and write the clean remainder.
 
-    The flagged rows go to ``quarantine`` and every other distinct row, once,
-    to a clean feed folder partitioned by version; the flagged rows are returned.
+    The flagged rows go to the run's ``quarantine`` table and every other
+    distinct row, once, to a clean feed folder partitioned by version; the
+    flagged rows are returned.
     """
     ws = Workspace(spark, "feed-validation")
     checked = quality.validate_feed(load_feed(spark, tables_dir))
     checked = checked.persist()
-    flagged = checked.where(F.size("reasons") > 0)
-    flagged.write.parquet(ws.path("quarantine"))
+    quarantine = ws.save_table(checked.where(F.size("reasons") > 0), "quarantine")
     fd.write_feed(checked.where(F.size("reasons") == 0).select(*FEED_SCHEMA.fieldNames()), ws.path("clean"), replace_versions=False)
     checked.unpersist()
-    return spark.read.parquet(ws.path("quarantine")).select(
+    return spark.read.table(quarantine).select(
         "origin", "amount", FEED_CHANGE_TYPE, FEED_VERSION, "copies", "reasons")
 
 

@@ -19,8 +19,16 @@ from tidemark.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# Change sets estimated below this size are broadcast into the merge.
-DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+_UNITS = {"b": 1, "k": 1024, "kb": 1024, "m": 1024 ** 2, "mb": 1024 ** 2, "g": 1024 ** 3, "gb": 1024 ** 3,
+          "t": 1024 ** 4, "tb": 1024 ** 4}
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes (``spark.sql.autoBroadcastJoinThreshold``); -1 means never."""
+    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
+    digits = raw.rstrip("abcdefghijklmnopqrstuvwxyz")
+    unit = raw[len(digits):] or "b"
+    return int(float(digits) * _UNITS.get(unit, 1))
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -102,9 +110,12 @@ def measure(changes: DataFrame) -> tuple[int, int]:
     return int(row[0]), int(row[1] or 0)
 
 
-def choose_strategy(size_bytes: int, max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> str:
-    """``broadcast`` when the measured change set fits under the limit, else ``shuffle``."""
-    return "broadcast" if size_bytes <= max_broadcast_bytes else "shuffle"
+def choose_strategy(size_bytes: int, max_broadcast_bytes: int) -> str:
+    """``broadcast`` when the measured change set fits under the limit, else ``shuffle``.
+
+    A negative limit (the session's way of disabling broadcasts) always shuffles.
+    """
+    return "broadcast" if 0 <= size_bytes <= max_broadcast_bytes else "shuffle"
 
 
 @dataclass
@@ -120,10 +131,9 @@ class SyncResult:
 
 
 def _stage(ws: Workspace, changes: DataFrame, view: str | None) -> DataFrame:
-    """Write the change set once to a staging folder and read it back (and name it for SQL)."""
-    path = ws.path(f"staging/{uuid.uuid4().hex[:12]}")
-    changes.write.mode("errorifexists").parquet(path)
-    staged = ws.spark.read.schema(changes.schema).parquet(path)
+    """Write the change set once as a staging table of the run and read it back (and name it for SQL)."""
+    name = ws.save_table(changes, f"staged_changes_{uuid.uuid4().hex[:12]}")
+    staged = ws.spark.read.table(name)
     if view:
         stage_changes_view(staged, view)
     return staged
@@ -138,7 +148,7 @@ def feed_top_version(spark: SparkSession, feed_path: str, schema: T.StructType =
 def incremental_sync(replica: ReplicaTable, feed_path: str, keys=DEFAULT_KEYS, mode: str = "upsert",
                      keep: str = "latest", upto_version: int | None = None,
                      feed_schema: T.StructType = FEED_SCHEMA, view: str | None = "staged_changes",
-                     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> SyncResult:
+                     max_broadcast_bytes: int | None = None) -> SyncResult:
     """Bring a versioned replica up to date from its own position.
 
     1. position p = the replica's largest non-null ``latest_version`` (0 if none);
@@ -148,7 +158,9 @@ def incremental_sync(replica: ReplicaTable, feed_path: str, keys=DEFAULT_KEYS, m
     5. merge with the merge mode and write the new replica, then repoint.
 
     With the defaults (``latest``, ``upsert``) the replica ends equal to the
-    source and a second run changes nothing.  A ``guarded`` merge that would
+    source and a second run changes nothing.  The staged change set is
+    broadcast into the merge only when its measured size is within
+    ``max_broadcast_bytes`` (default: the session's broadcast threshold).  A ``guarded`` merge that would
     modify a replica row twice raises ``MergeConflictError`` and writes nothing.
     """
     spark = replica.spark
@@ -167,7 +179,8 @@ def incremental_sync(replica: ReplicaTable, feed_path: str, keys=DEFAULT_KEYS, m
             raise MergeConflictError(f"guarded merge into {replica.name}: a row would be modified twice")
         strategy = "shuffle"
     else:
-        strategy = choose_strategy(size, max_broadcast_bytes)
+        limit = broadcast_limit(spark) if max_broadcast_bytes is None else max_broadcast_bytes
+        strategy = choose_strategy(size, limit)
     replica.replace(apply_changes(current, staged, keys, mode, strategy))
     after = sync_position(replica.read())
     log.info("synced %s: position %s -> %s through version %s (%s changes, %s)",

@@ -53,6 +53,14 @@ class Workspace:
         """Fully qualified catalog name of table ``name`` in this run's database."""
         return f"`{self.database}`.`{name}`"
 
+    def save_table(self, df, name: str, partition_by: str | None = None) -> str:
+        """Write ``df`` as a new catalog table of this run (Parquet at a run folder); returns its name."""
+        writer = df.write.mode("errorifexists").format("parquet").option("path", self.path(f"saved/{name}"))
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.saveAsTable(self.table(name))
+        return self.table(name)
+
     def remove(self, path: str) -> bool:
         """Delete a folder this workspace made; anything else is refused."""
         if path not in self._made:

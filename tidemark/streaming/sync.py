@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tidemark.operators.changes import compact_changes
 from tidemark.operators.merge import apply_changes
 from tidemark.operators.replicas import sync_position
-from tidemark.plans.replica import ReplicaTable, choose_strategy, measure
+from tidemark.plans.replica import ReplicaTable, broadcast_limit, choose_strategy, measure
 from tidemark.schemas import DEFAULT_KEYS, FEED_SCHEMA
 from tidemark.sources.feed import change_feed_scan
 
@@ -40,7 +40,7 @@ def streaming_sync(replica: ReplicaTable, feed_path: str, checkpoint: str, keys=
         n_changes, size = measure(staged)
         if n_changes == 0:
             return
-        replica.replace(apply_changes(replica.read(), staged, keys, "upsert", choose_strategy(size)))
+        replica.replace(apply_changes(replica.read(), staged, keys, "upsert", choose_strategy(size, broadcast_limit(spark))))
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
