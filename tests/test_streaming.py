@@ -105,3 +105,21 @@ def test_rewriting_a_version_replaces_it(spark, tmp_path):
     write_feed(build_feed(spark, [("c", 3, "insert", 2)]), path)
     got = rows(read_feed(spark, path).select("origin", "amount", "_commit_version"))
     assert got == [("a", 1, 1), ("c", 3, 2)]
+
+
+def test_plain_append_sink_and_create_table(spark, tmp_path):
+    from tidemark.plans.replica import create_table
+    from tidemark.schemas import TABLE_SCHEMA
+    from tidemark.streaming.publish import csv_source, stream_to_table
+
+    drop(str(tmp_path / "in"))
+    ws = Workspace(spark, "append-sink")
+    table = create_table(ws, "published", TABLE_SCHEMA)
+    assert create_table(ws, "published", TABLE_SCHEMA).name == table.name
+    q = stream_to_table(csv_source(spark, str(tmp_path / "in")), ws.table("appended"), ws.path("sink-checkpoint"),
+                        available_now=True, path=ws.path("appended"))
+    q.awaitTermination()
+    assert rows(spark.table(ws.table("appended"))) == sorted([r[:2] for r in EXPECTED],
+                                                             key=lambda r: (r[0], r[1] is None, r[1]))
+    fresh = create_table(ws, "published", TABLE_SCHEMA, spark.createDataFrame([("x", 1)], TABLE_SCHEMA), replace=True)
+    assert rows(fresh.read()) == [("x", 1)]

@@ -83,9 +83,19 @@ class ReplicaTable:
 
 
 def create_table(ws: Workspace, name: str, schema: T.StructType = TABLE_SCHEMA,
-                 initial: DataFrame | None = None) -> ReplicaTable:
-    """Create an empty typed table (or one holding ``initial``) in the run's database."""
-    return ReplicaTable(ws, name, schema).create(initial)
+                 initial: DataFrame | None = None, replace: bool = False) -> ReplicaTable:
+    """Create an empty typed table (or one holding ``initial``) in the run's database.
+
+    If the table exists it is kept as it is, unless ``replace`` asks to drop
+    it and create it again.
+    """
+    table = ReplicaTable(ws, name, schema)
+    if ws.spark.catalog.tableExists(table.name):
+        if not replace:
+            table.location = None
+            return table
+        table.drop()
+    return table.create(initial)
 
 
 def full_refresh(table: ReplicaTable, snapshot: DataFrame) -> DataFrame:

@@ -73,10 +73,9 @@ class Publisher:
 
     def source(self) -> DataFrame:
         """The drop folder as a stream: declared schema, header, ``files_per_trigger`` files per batch."""
-        reader = self.spark.readStream.schema(self.schema).options(**CSV_OPTIONS) \
-            .option("maxFilesPerTrigger", self.files_per_trigger).option("maxFileAge", self.max_file_age)
+        stream = csv_source(self.spark, self.source_dir, self.schema, self.files_per_trigger, self.max_file_age)
         # current_timestamp() in a micro-batch is the batch's timestamp, stable across replays.
-        return reader.csv(self.source_dir).withColumn(FEED_TIMESTAMP, F.current_timestamp())
+        return stream.withColumn(FEED_TIMESTAMP, F.current_timestamp())
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -133,3 +132,25 @@ class Publisher:
         for path in (self.table_path, self.feed_path, self.checkpoint):
             self.ws.remove(path)
         self.create_tables()
+
+
+def stream_to_table(stream: DataFrame, table: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
+                    available_now: bool = False, path: str | None = None) -> StreamingQuery:
+    """Append a stream to a catalog table with the Parquet sink (exactly once through its commit log).
+
+    This is the plain append sink without a change feed; ``Publisher`` adds
+    the versioned feed on top of the same source.
+    """
+    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if path:
+        writer = writer.option("path", path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.toTable(table)
+
+
+def csv_source(spark: SparkSession, source_dir: str, schema: T.StructType = TABLE_SCHEMA,
+               files_per_trigger: int = 1, max_file_age: str = "36500d") -> DataFrame:
+    """A CSV drop folder as a stream: declared schema, header, a limited number of files per batch."""
+    return (spark.readStream.schema(schema).options(**CSV_OPTIONS)
+            .option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", max_file_age)
+            .csv(source_dir))
