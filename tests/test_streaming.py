@@ -123,3 +123,12 @@ def test_plain_append_sink_and_create_table(spark, tmp_path):
                                                              key=lambda r: (r[0], r[1] is None, r[1]))
     fresh = create_table(ws, "published", TABLE_SCHEMA, spark.createDataFrame([("x", 1)], TABLE_SCHEMA), replace=True)
     assert rows(fresh.read()) == [("x", 1)]
+
+
+def test_publish_reports_batches_written(spark, tmp_path):
+    drop(str(tmp_path / "in"))
+    pub = Publisher(Workspace(spark, "count-test"), str(tmp_path / "in"))
+    assert pub.publish_available(stop_after_batches=1) >= 1
+    assert pub.publish_available() >= 1
+    assert pub.publish_available() == 0
+    assert feed_rows(pub) == EXPECTED

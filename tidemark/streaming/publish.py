@@ -56,6 +56,7 @@ class Publisher:
         self.checkpoint = ws.path(f"{name}/_checkpoint")
         self._stop_at: int | None = None
         self._first_batch: int | None = None
+        self._written = 0
         self.last_version = 0
         self._reached = threading.Event()
         self.create_tables()
@@ -92,6 +93,7 @@ class Publisher:
         log.info("published version %s", version)
         if self._first_batch is None:
             self._first_batch = batch_id
+        self._written += 1
         if self._stop_at is not None and batch_id - self._first_batch + 1 >= self._stop_at:
             self._reached.set()
 
@@ -105,9 +107,9 @@ class Publisher:
     def publish_available(self, stop_after_batches: int | None = None) -> int:
         """Publish the files present now (run-once trigger); optionally stop after some batches.
 
-        Returns the number of batches this run committed.
+        Returns the number of batches written by this run.
         """
-        self._stop_at, self._first_batch = stop_after_batches, None
+        self._stop_at, self._first_batch, self._written = stop_after_batches, None, 0
         self._reached.clear()
         query = self.start(available_now=True)
         while query.isActive and not self._reached.is_set():
@@ -116,7 +118,7 @@ class Publisher:
             query.stop()
         if query.exception() is not None:
             raise query.exception()
-        return 0 if self._first_batch is None else len([p for p in query.recentProgress if p.get("batchId") is not None])
+        return self._written
 
     def read_feed(self, starting_version: int = 0) -> DataFrame:
         """The feed as a recipient reads it."""
