@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def key_match(left: str, right: str, keys, null_safe: bool = True) -> Column:
@@ -20,3 +21,31 @@ def key_match(left: str, right: str, keys, null_safe: bool = True) -> Column:
         lc, rc = F.col(f"{left}.{k}"), F.col(f"{right}.{k}")
         parts.append(lc.eqNullSafe(rc) if null_safe else lc == rc)
     return reduce(lambda a, b: a & b, parts)
+
+
+_DEFAULTS = {
+    T.StringType: "", T.LongType: 0, T.IntegerType: 0, T.ShortType: 0, T.ByteType: 0,
+    T.DoubleType: 0.0, T.FloatType: 0.0, T.BooleanType: False,
+}
+
+
+def with_join_keys(df: DataFrame, keys) -> tuple[DataFrame, list[str]]:
+    """Add non-null stand-ins for the key columns: the value with nulls replaced, and a null flag.
+
+    Plain equality on the stand-ins equals null-safe equality on the keys.
+    Because they are real columns, a window or aggregation partitioned by
+    them and a join on them share one hash partitioning, so the join needs
+    no second shuffle.  Key types without a default keep the key itself
+    (the join is then still correct, only not co-partitioned).
+    """
+    cols = []
+    for i, k in enumerate(keys):
+        dtype = type(df.schema[k].dataType)
+        if dtype in _DEFAULTS:
+            df = df.withColumn(f"_jk{i}", F.coalesce(F.col(k), F.lit(_DEFAULTS[dtype]).cast(df.schema[k].dataType)))
+            df = df.withColumn(f"_jn{i}", F.col(k).isNull())
+            cols += [f"_jk{i}", f"_jn{i}"]
+        else:
+            df = df.withColumn(f"_jk{i}", F.col(k))
+            cols.append(f"_jk{i}")
+    return df, cols
