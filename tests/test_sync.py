@@ -100,3 +100,18 @@ def test_broadcast_limit_follows_the_session(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert choose_strategy(10, broadcast_limit(spark)) == "broadcast"
+
+
+def test_replica_keeps_only_recent_folders(spark):
+    import os
+
+    ws = Workspace(spark, "retention")
+    table = ReplicaTable(ws, "r", REPLICA_SCHEMA).create()
+    first = table.location
+    for n in range(3):
+        table.replace(spark.createDataFrame([("X", n, n)], REPLICA_SCHEMA))
+    assert rows(table.read()) == [("X", 2, 2)]
+    local = first.replace("file:", "")
+    if os.path.isabs(local):
+        assert not os.path.exists(local)
+        assert os.path.exists(table.location.replace("file:", ""))

@@ -44,13 +44,15 @@ class ReplicaTable:
     in place, and a plan may read the table it is about to replace.
     """
 
-    def __init__(self, ws: Workspace, name: str, schema: T.StructType = REPLICA_SCHEMA):
+    def __init__(self, ws: Workspace, name: str, schema: T.StructType = REPLICA_SCHEMA, retain: int = 2):
         self.ws = ws
         self.spark: SparkSession = ws.spark
         self.schema = schema
         self.short_name = name
         self.name = ws.table(name)
         self.location: str | None = None
+        self.retain = max(1, retain)
+        self._history: list[str] = []
 
     def _new_location(self) -> str:
         return self.ws.path(f"tables/{self.short_name}/{uuid.uuid4().hex[:12]}")
@@ -62,6 +64,7 @@ class ReplicaTable:
         rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
         self.spark.sql(f"CREATE TABLE {self.name} ({_ddl(self.schema)}) USING parquet LOCATION '{path}'")
         self.location = path
+        self._history = [path]
         return self
 
     def read(self) -> DataFrame:
@@ -69,12 +72,20 @@ class ReplicaTable:
         return self.spark.read.table(self.name)
 
     def replace(self, content: DataFrame) -> None:
-        """Write ``content`` to a new folder, then repoint the table to it."""
+        """Write ``content`` to a new folder, then repoint the table to it.
+
+        The newest ``retain`` folders are kept (the current one and, by
+        default, the previous one for readers still scanning it); older
+        folders written by this run are deleted.
+        """
         path = self._new_location()
         content.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {self.name}")
         self.location = path
+        self._history.append(path)
+        while len(self._history) > self.retain:
+            self.ws.remove(self._history.pop(0))
 
     def drop(self) -> None:
         """Drop the table and delete the folders this run wrote for it."""
