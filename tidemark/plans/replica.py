@@ -57,11 +57,18 @@ class ReplicaTable:
     def _new_location(self) -> str:
         return self.ws.path(f"tables/{self.short_name}/{uuid.uuid4().hex[:12]}")
 
-    def create(self, initial: DataFrame | None = None) -> "ReplicaTable":
-        """Create the table, empty and typed, or holding ``initial``."""
-        path = self._new_location()
-        rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+    def create(self, initial: DataFrame | None = None, location: str | None = None) -> "ReplicaTable":
+        """Create the table, empty and typed, or holding ``initial``.
+
+        ``location`` adopts a folder this run already wrote (for example one
+        partition of a split) instead of writing ``initial``.
+        """
+        if location is None:
+            path = self._new_location()
+            rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
+            rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        else:
+            path = location
         self.spark.sql(f"CREATE TABLE {self.name} ({_ddl(self.schema)}) USING parquet LOCATION '{path}'")
         self.location = path
         self._history = [path]
