@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.keys import with_join_keys
 from tidemark.functions.order import newest_first
 from tidemark.operators.ranking import number_newest_first
 from tidemark.schemas import (CHANGE_TYPE, COMMIT_VERSION, DEFAULT_KEYS,
@@ -83,11 +84,20 @@ def earliest_change_per_key(changes: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     return keep_top_rank(changes.withColumn("_rank", F.rank().over(w)), "_rank")
 
 
-def newest_change_per_key(changes: DataFrame, keys=DEFAULT_KEYS, sequence: str | None = None) -> DataFrame:
-    """Keep one change per key: the first in newest-first order."""
+def newest_change_per_key(changes: DataFrame, keys=DEFAULT_KEYS, sequence: str | None = None,
+                          keep_join_keys: bool = False) -> DataFrame:
+    """Keep one change per key: the first in newest-first order.
+
+    The window is partitioned by non-null stand-ins of the keys (same groups
+    as the keys, a null key being one group).  With ``keep_join_keys`` the
+    stand-ins stay in the result, so a merge that joins on them reuses this
+    partitioning instead of shuffling the change set again.
+    """
     payload = payload_columns(changes.columns, keys, exclude=[sequence] if sequence else [])
-    w = Window.partitionBy(*keys).orderBy(*newest_first(changes, COMMIT_VERSION, CHANGE_TYPE, payload, sequence))
-    return keep_top_rank(changes.withColumn("_rn", F.row_number().over(w)), "_rn")
+    keyed, jk = with_join_keys(changes, list(keys))
+    w = Window.partitionBy(*jk).orderBy(*newest_first(changes, COMMIT_VERSION, CHANGE_TYPE, payload, sequence))
+    out = keep_top_rank(keyed.withColumn("_rn", F.row_number().over(w)), "_rn")
+    return out if keep_join_keys else out.drop(*jk)
 
 
 def unique_newest_per_key(changes: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
@@ -100,11 +110,14 @@ def unique_newest_per_key(changes: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
 
 
 def compact_changes(feed: DataFrame, keys=DEFAULT_KEYS, keep: str = "latest",
-                    sequence: str | None = None) -> DataFrame:
-    """Turn a raw feed into a change set with the chosen keep rule (see module doc)."""
+                    sequence: str | None = None, keep_join_keys: bool = False) -> DataFrame:
+    """Turn a raw feed into a change set with the chosen keep rule (see module doc).
+
+    ``keep_join_keys`` (``latest`` only) keeps the key stand-ins for a merge that follows.
+    """
     changes = feed_to_changes(feed)
     if keep == "latest":
-        return newest_change_per_key(changes, keys, sequence)
+        return newest_change_per_key(changes, keys, sequence, keep_join_keys)
     if keep == "earliest":
         return earliest_change_per_key(changes, keys)
     if keep == "latest_unique":

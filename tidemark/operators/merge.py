@@ -35,10 +35,12 @@ Two physical strategies give the same rows:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.keys import key_match
+from tidemark.functions.keys import key_match, with_join_keys
 from tidemark.schemas import (CHANGE_TYPE, COMMIT_VERSION, DEFAULT_KEYS, DELETE, INSERT,
                               LATEST_VERSION, UPDATE, payload_columns)
 
@@ -82,9 +84,11 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys=DEFAULT_KEYS, mode
         return _apply_guarded(target, changes, keys, payload)
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    t = target.withColumn("_t", F.lit(True)).alias("t")
-    c = changes.select(*keys, *payload, CHANGE_TYPE, COMMIT_VERSION).withColumn("_c", F.lit(True)).alias("c")
-    on = key_match("t", "c", keys, null_safe=True)
+    t, jk = with_join_keys(target, keys)
+    t = t.withColumn("_t", F.lit(True)).alias("t")
+    c = changes if all(col in changes.columns for col in jk) else with_join_keys(changes, keys)[0]
+    c = c.select(*keys, *payload, CHANGE_TYPE, COMMIT_VERSION, *jk).withColumn("_c", F.lit(True)).alias("c")
+    on = reduce(lambda a, b: a & b, [F.col(f"t.{k}") == F.col(f"c.{k}") for k in jk])
     has_t, has_c = F.col("t._t").isNotNull(), F.col("c._c").isNotNull()
     is_delete = F.col(f"c.{CHANGE_TYPE}") == DELETE
     if strategy == "shuffle":

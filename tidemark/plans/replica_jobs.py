@@ -29,14 +29,14 @@ def _replica_of(spark: SparkSession, tables_dir: str, recipient_id: int) -> Data
     return rows.where(F.col(rp.RECIPIENT) == recipient_id).select(*REPLICA_SCHEMA.fieldNames())
 
 
-def _whole_feed_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compact_changes(load_feed(spark, tables_dir), keep="latest")
+def _whole_feed_change_set(spark: SparkSession, tables_dir: str, join_keys: bool = False) -> DataFrame:
+    return compact_changes(load_feed(spark, tables_dir), keep="latest", keep_join_keys=join_keys)
 
 
 def merge_upsert(spark: SparkSession, tables_dir: str, recipient_id: int = 102) -> DataFrame:
     """The whole feed's change set merged into a replica with the default rules."""
     return mg.apply_changes(_replica_of(spark, tables_dir, recipient_id),
-                            _whole_feed_change_set(spark, tables_dir), mode="upsert")
+                            _whole_feed_change_set(spark, tables_dir, join_keys=True), mode="upsert")
 
 
 def merge_guarded(spark: SparkSession, tables_dir: str, recipient_id: int = 102) -> DataFrame:
@@ -48,7 +48,7 @@ def merge_guarded(spark: SparkSession, tables_dir: str, recipient_id: int = 102)
 def merge_unguarded(spark: SparkSession, tables_dir: str, recipient_id: int = 102) -> DataFrame:
     """The whole feed's change set merged with no version check."""
     return mg.apply_changes(_replica_of(spark, tables_dir, recipient_id),
-                            _whole_feed_change_set(spark, tables_dir), mode="unguarded")
+                            _whole_feed_change_set(spark, tables_dir, join_keys=True), mode="unguarded")
 
 
 def delete_keys(spark: SparkSession, tables_dir: str, recipient_id: int = 102) -> DataFrame:
