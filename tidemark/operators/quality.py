@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.keys import key_match
+from tidemark.functions.keys import key_match, with_join_keys
 from tidemark.operators.changes import feed_to_changes
 from tidemark.operators.state import best_per_key_version
 from tidemark.schemas import (CHANGE_TYPE, COMMIT_VERSION, DEFAULT_KEYS, DELETE, FEED_CHANGE_TYPE,
@@ -146,17 +146,19 @@ def validate_feed(feed: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     """
     keys = list(keys)
     ct = F.col(FEED_CHANGE_TYPE)
-    rows = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
-    images = rows.groupBy(*keys, FEED_VERSION).agg(
+    # Cluster once by (key stand-ins, version): the row counts, the per-(key, version)
+    # image counts and the join back all reuse it, and a hot key stays spread over versions.
+    keyed, jk = with_join_keys(feed, keys)
+    clustered = keyed.repartition(*jk, FEED_VERSION)
+    rows = clustered.groupBy(*jk, *feed.columns).agg(F.count(F.lit(1)).alias("copies"))
+    images = rows.groupBy(*jk, FEED_VERSION).agg(
         F.count(F.when(ct == UPDATE_PREIMAGE, 1)).alias("_pre"),
         F.count(F.when(ct == UPDATE_POSTIMAGE, 1)).alias("_post"),
         F.min(F.when(ct == INSERT, F.col(FEED_VERSION))).alias("_ins_here"),
     )
     # One row per (key, version): the key's first insert comes from a window bounded by its versions.
-    images = images.withColumn("_first_ins", F.min("_ins_here").over(Window.partitionBy(*keys)))
-    j = rows.alias("r").join(images.alias("i"), key_match("r", "i", keys, True)
-                             & (F.col(f"r.{FEED_VERSION}") == F.col(f"i.{FEED_VERSION}")), "left") \
-            .select("r.*", "i._pre", "i._post", "i._first_ins")
+    images = images.withColumn("_first_ins", F.min("_ins_here").over(Window.partitionBy(*jk)))
+    j = rows.join(images.select(*jk, FEED_VERSION, "_pre", "_post", "_first_ins"), [*jk, FEED_VERSION], "left")
     is_image = ct.isin(UPDATE_PREIMAGE, UPDATE_POSTIMAGE)
     null_key = None
     for k in keys:
