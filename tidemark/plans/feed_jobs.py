@@ -157,7 +157,7 @@ def export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.read_feed(spark, feed_path, 0)
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return.
+# SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
 
 # The change feed without pre-images, metadata renamed, post-images labelled update.
 CHANGES_SQL = """

@@ -208,7 +208,7 @@ def stream_sync_recipient(spark: SparkSession, tables_dir: str, recipient_id: in
     return table.read()
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return.
+# SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
 
 def _changes_from(position_sql: str) -> str:
     """The latest change set of the feed read from a position given as a scalar SQL expression."""
