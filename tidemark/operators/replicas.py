@@ -193,3 +193,18 @@ def sync_preview(recipients: DataFrame, replica_rows: DataFrame, feed: DataFrame
         F.coalesce("deletes", zero).cast("long").alias("deletes"),
         F.coalesce("unchanged", zero).cast("long").alias("unchanged"),
     )
+
+
+def feed_retention(recipients: DataFrame, replica_rows: DataFrame, feed: DataFrame,
+                   include_inactive: bool = False) -> DataFrame:
+    """Feed versions below every recipient's position, which no next sync reads again.
+
+    A sync reads from its position inclusive, so versions strictly below the
+    lowest position are safe to drop.  Inactive recipients are left out by
+    default (one that comes back starts with a full refresh).  Output:
+    ``version, rows``, one row per such version present in the feed.
+    """
+    chosen = recipients if include_inactive else recipients.where(F.col("active"))
+    floor = positions(chosen, replica_rows).select(F.min("position")).scalar()
+    return feed.groupBy(F.col(FEED_VERSION).alias("version")).agg(F.count(F.lit(1)).alias("rows")) \
+               .where(F.col("version") < F.coalesce(floor, F.lit(0)))

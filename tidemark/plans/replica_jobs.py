@@ -408,3 +408,17 @@ SELECT p.recipient_id, p.position, ins.inserts, coalesce(r.updates, 0) AS update
        coalesce(r.deletes, 0) AS deletes, coalesce(r.unchanged, 0) AS unchanged
 FROM p JOIN ins USING (recipient_id) LEFT JOIN r USING (recipient_id)
 """
+
+
+def droppable_feed_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed versions that no active recipient's next sync will read, with their row counts."""
+    return rp.feed_retention(read_table(spark, tables_dir, "recipients"),
+                             read_table(spark, tables_dir, "replica_rows"), load_feed(spark, tables_dir))
+
+
+DROPPABLE_FEED_VERSIONS_SQL = """
+WITH p AS (SELECT r.recipient_id, coalesce(max(x.latest_version), 0) AS position
+           FROM recipients r LEFT JOIN replica_rows x USING (recipient_id) WHERE r.active GROUP BY r.recipient_id)
+SELECT _commit_version AS version, count(*) AS rows FROM flight_changes
+GROUP BY _commit_version HAVING _commit_version < coalesce((SELECT min(position) FROM p), 0)
+"""
