@@ -8,10 +8,6 @@ from tidemark.operators.merge import apply_changes
 from tidemark.sources.feed import read_feed, write_feed
 
 
-def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def formatted(df) -> str:
     import contextlib
     import io
