@@ -58,3 +58,15 @@ def test_preview_orders_nulls_first(spark):
                      ("a", 0, "insert", 0)])
     got = [(r["origin"], r["amount"]) for r in preview_changes(f, 4).collect()]
     assert got == [("a", 0), (None, 2), ("a", None), ("a", 1)]
+
+
+def test_change_set_from_a_position_is_the_whole_change_set_cut_at_it(spark):
+    from builders import rows as sorted_rows
+    from tidemark.plans.replica_jobs import recipient_positions
+
+    path = tables("sf0.01")
+    whole = compact_changes(load(spark, "sf0.01"))
+    for r in recipient_positions(spark, path).collect():
+        p = r["position"]
+        direct = compact_changes(read_feed(spark, f"{path}/flight_changes.parquet", p))
+        assert sorted_rows(direct) == sorted_rows(whole.where(F.col("commit_version") >= p)), p
