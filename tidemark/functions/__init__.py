@@ -1,0 +1 @@
+"""Column expressions: key matching, the newest-change order and CSV line parsing."""

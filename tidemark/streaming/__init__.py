@@ -1,0 +1 @@
+"""Structured Streaming: the publishing stream and the streaming sync."""
