@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import sharding, url_rules, warc
+from tidemark.llm import ball_tree, learned_partitions, sharding, url_rules, warc
 from tidemark.sources.tables import read_table
 from tidemark.sources.workspace import shared_root
 
@@ -32,3 +32,14 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{shared_root(spark)}/tidemark/archives-{uuid.uuid4().hex}"
     warc.write_archives(read_table(spark, tables_dir, "pages"), path)
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every 20th one, found through learned partitions."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return learned_partitions.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 largest integer inner products of every 50th embedding with all others, exactly."""
+    return ball_tree.largest_inner_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
