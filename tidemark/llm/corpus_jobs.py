@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import ball_tree, learned_partitions, sharding, url_rules, warc
+from tidemark.llm import ball_tree, learned_partitions, mixing, quality, sharding, url_rules, warc
 from tidemark.sources.tables import read_table
 from tidemark.sources.workspace import shared_root
 
@@ -43,3 +43,34 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 largest integer inner products of every 50th embedding with all others, exactly."""
     return ball_tree.largest_inner_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality, verdict and decision for every document, from a classifier trained on the documents themselves."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality.train(docs, reviewed_classes(spark, tables_dir))
+    return quality.score(docs, model).select("doc_id", "quality", "verdict", "keep")
+
+
+def reviewed_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class that reviewers gave to some documents, from the ``labels`` table; null where they left it open."""
+    review = (F.when(F.col("toxic") == 1, quality.TOXIC).when(F.col("quality") == 0, quality.JUNK)
+               .when((F.col("quality") == 1) & (F.col("toxic") == 0), quality.CLEAN))
+    return read_table(spark, tables_dir, "labels").select("doc_id", review.alias("review"))
+
+
+#: Target weights by form, language and source; branches not listed weigh 1 among their siblings.
+MIX_WEIGHTS = {("long",): 2.0, ("short",): 3.0,
+               **{(form, lang): w for form in ("long", "short") for lang, w in (("en", 5.0), ("de", 2.0), ("fr", 2.0), ("es", 1.0))}}
+
+
+def with_form(docs: DataFrame) -> DataFrame:
+    """Add ``form``, the domain used for mixing: ``long`` from 4,000 characters on, else ``short``."""
+    return docs.withColumn("form", F.when(F.length("text") >= 4000, "long").otherwise("short"))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of a mix of 60% of all tokens by form, language and source; scarce sources repeat up to four times."""
+    docs = with_form(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source"))
+    chosen = mixing.mix(docs, ["form", "lang", "source"], MIX_WEIGHTS, share=0.6, epochs=4)
+    return chosen.select("doc_id", "epoch", "form", "lang", "source")

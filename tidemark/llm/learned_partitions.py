@@ -50,8 +50,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def nearest_in(sample: np.ndarray, k: int) -> np.ndarray:
     """Rows of the ``k`` largest inner products of each row with the others."""
     out = []
-    for start in range(0, len(sample), 1024):
-        scores = sample[start:start + 1024] @ sample.T
+    for start in range(0, len(sample), 256):
+        scores = sample[start:start + 256] @ sample.T
         scores[np.arange(len(scores)), np.arange(start, start + len(scores))] = -np.inf
         out.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
     return np.concatenate(out)
