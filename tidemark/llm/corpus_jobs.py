@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import ball_tree, learned_partitions, mixing, quality, sharding, url_rules, warc
+from tidemark.llm import ball_tree, encoding, learned_partitions, mixing, quality, sharding, url_rules, warc
 from tidemark.sources.tables import read_table
 from tidemark.sources.workspace import shared_root
 
@@ -74,3 +74,8 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = with_form(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source"))
     chosen = mixing.mix(docs, ["form", "lang", "source"], MIX_WEIGHTS, share=0.6, epochs=4)
     return chosen.select("doc_id", "epoch", "form", "lang", "source")
+
+
+def encode_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and digests of ids and decoded text for every document."""
+    return encoding.encode_documents(read_table(spark, tables_dir, "documents"), with_ids=False)
