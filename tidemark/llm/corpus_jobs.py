@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import ball_tree, encoding, learned_partitions, mixing, quality, sharding, url_rules, warc
+from tidemark.llm import ball_tree, encoding, learned_partitions, mixing, quality, repeats, sharding, url_rules, warc
 from tidemark.sources.tables import read_table
 from tidemark.sources.workspace import shared_root
 
@@ -79,3 +79,11 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded text for every document."""
     return encoding.encode_documents(read_table(spark, tables_dir, "documents"), with_ids=False)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is repeated from earlier ones, and a digest of the words that stay."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.encode(F.trim(words), "UTF-8"), 256).alias("kept_sha256"))
