@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import ball_tree, encoding, learned_partitions, mixing, quality, repeats, sharding, url_rules, warc
+from tidemark.llm import ball_tree, encoding, learned_partitions, mixing, near_duplicates, quality, repeats, sharding, url_rules, warc
 from tidemark.sources.tables import read_table
 from tidemark.sources.workspace import shared_root
 
@@ -87,3 +87,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
     return repeats.remove_repeats(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.encode(F.trim(words), "UTF-8"), 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their shingles, and which document of each group stays."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), percent=85)
