@@ -121,7 +121,7 @@ def train(docs: DataFrame, reviews: DataFrame | None = None, text: str = "text",
     docs = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
     review = F.coalesce("_review", F.lit(ABSTAIN))
     if reviews is None:
-        reviews = docs.select("_id", F.lit(None).cast("int").alias("_review")).limit(0)
+        reviews = docs.select(F.col("_id").alias("doc_id"), F.lit(None).cast("int").alias("review")).limit(0)
     reviews = reviews.groupBy(F.col("doc_id").alias("_id")).agg(F.max("review").cast("int").alias("_review"))
     cast = with_votes(docs, "_text").select("_id", "_votes").join(reviews, "_id", "left")
     seen = cast.groupBy(F.concat("_votes", F.array(review)).alias("_all")).count().collect()  # a few thousand at most
