@@ -5,11 +5,14 @@ of each bin is its signature, and an empty bin borrows from a bin drawn at
 random for it (one-permutation hashing with optimal densification).  Bands of
 bins are hashed to buckets.  Documents that share a bucket are candidates.
 
-A bucket's candidates form a star: its first document is compared with all
-others, on their full sets of shingles.  Where that leaves a bucket in several
-components, its next documents become centres too, twice as many each time,
-until every pair that is not connected anyway has been compared.  Large groups
-of copies thus cost one comparison per document, and no link is passed over.
+A bucket's candidates form a star: the document that meets most others in its
+buckets, as an original does among its copies, is compared with all of them, on
+their full sets of shingles.  Where that leaves a bucket in several components,
+its next two documents become centres too, and then twice as many each time for
+as long as that still joins components.  Buckets of up to four documents are
+thus compared in full, and large groups of copies cost a few comparisons for
+each document.  A similar pair has about a dozen buckets in common, and each
+gives it another chance to meet or to be joined through a third document.
 """
 
 from __future__ import annotations
@@ -121,7 +124,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc
                      .agg(F.min(F.struct("doc", "keys")).alias("least")).select(*same, "least.*"))
     entries = classes.select("doc", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    rows = entries.join(shared, "key", "left_semi").withColumn("component", F.col("doc")).checkpoint()
+    met = entries.join(shared, "key").checkpoint()
+    ranks = met.groupBy("doc").agg((-F.sum("members")).alias("rank"))
+    rows = met.select("key", "doc").join(ranks, "doc").withColumn("component", F.col("doc")).checkpoint()
     sets = (source.join(rows.select("doc").distinct(), "doc", "left_semi")
                   .mapInArrow(_sets, "doc long, shingles array<long>").checkpoint())
 
@@ -129,18 +134,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc
     groups, centres = None, 0
     while not rows.isEmpty():
         upto = 2 * centres + 1
-        place = F.row_number().over(Window.partitionBy("key").orderBy("doc"))
+        place = F.row_number().over(Window.partitionBy("key").orderBy("rank", "doc"))
         chosen = (rows.withColumn("place", place).where((F.col("place") <= upto) & (F.col("place") > centres))
-                      .select("key", F.col("doc").alias("a"), F.col("component").alias("_component")))
-        pairs = (rows.join(chosen, "key").where("doc > a and component != _component")
+                      .select("key", F.col("doc").alias("a"), F.col("rank").alias("_rank"), F.col("component").alias("_component")))
+        pairs = (rows.join(chosen, "key").where("(rank, doc) > (_rank, a) and component != _component")
                      .select("a", F.col("doc").alias("b")).distinct())
         links = links.unionByName(_similar(pairs, sets, percent)).checkpoint()
         groups, centres = components(links), upto
-        rows = (rows.select("key", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-                    .select("key", "doc", F.coalesce("component", "doc").alias("component")))
-        left = (rows.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-                    .where((F.col("members") > centres + 1) & (F.col("low") < F.col("high"))))
-        rows = rows.join(left, "key", "left_semi").checkpoint()
+        rows = (rows.withColumnRenamed("component", "old").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+                    .select("key", "doc", "rank", "old", F.coalesce("component", "doc").alias("component")))
+        left = (rows.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.max((F.col("component") != F.col("old")) | F.lit(centres == 1)).alias("joined"))
+                    .where((F.col("members") > centres + 1) & (F.col("low") < F.col("high")) & F.col("joined")))
+        rows = rows.drop("old").join(left, "key", "left_semi").checkpoint()
 
     found = signed.drop("keys").join(classes.select(*same, F.col("doc").alias("node")), same, "left")
     if groups is not None:
