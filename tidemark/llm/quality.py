@@ -92,7 +92,8 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np
     for _ in range(rounds):
         weight = belief * counts[:, None]
         prior = (weight.sum(axis=0) + 1) / (counts.sum() + len(CLASSES))
-        given = np.einsum("pc,prv->crv", weight, cast) + 0.1
+        # A few imagined votes for the right class keep a class that hardly occurs from taking in others' documents.
+        given = np.einsum("pc,prv->crv", weight, cast) + 0.1 + 5 * np.eye(len(CLASSES))[:, None, :]
         given /= given.sum(axis=2, keepdims=True)
         log = np.log(prior) + np.einsum("prv,crv->pc", cast, np.log(given))
         new = np.exp(log - log.max(axis=1, keepdims=True))
@@ -152,8 +153,11 @@ def score(docs: DataFrame, model: LogisticRegressionModel | None, text: str = "t
     if model is None:
         return docs.select(*kept, F.lit(1.0).alias("quality"), F.lit("clean").alias("verdict"), F.lit(True).alias("keep"))
     rows = _with_features(docs.select(*kept), text, model.numFeatures)
-    model = model.copy().setFeaturesCol("_features").setPredictionCol("_class").setProbabilityCol("_chance").setRawPredictionCol("")
-    names = F.array(*[F.lit(c) for c in CLASSES])
-    return (model.transform(rows)
-                 .select(*kept, vector_to_array("_chance")[CLEAN].alias("quality"), names[F.col("_class").cast("int")].alias("verdict"))
+    model = (model.copy().setFeaturesCol("_features").setProbabilityCol("_chance")
+                  .setPredictionCol("").setRawPredictionCol(""))
+    # Exploding a single element keeps Spark from computing the features again for each column made from it.
+    chance = F.explode(F.array(vector_to_array("_chance"))).alias("_chance")
+    verdict = F.array(*[F.lit(c) for c in CLASSES])[F.array_position("_chance", F.array_max("_chance")).cast("int") - 1]
+    return (model.transform(rows).select(*kept, chance)
+                 .select(*kept, F.col("_chance")[CLEAN].alias("quality"), verdict.alias("verdict"))
                  .withColumn("keep", F.col("verdict") == CLASSES[CLEAN]))
