@@ -35,8 +35,8 @@ def with_join_keys(df: DataFrame, keys) -> tuple[DataFrame, list[str]]:
     Plain equality on the stand-ins equals null-safe equality on the keys.
     Because they are real columns, a window or aggregation partitioned by
     them and a join on them share one hash partitioning, so the join needs
-    no second shuffle.  Key types without a default keep the key itself
-    (the join is then still correct, only not co-partitioned).
+    no second shuffle.  Dates, timestamps, decimals and other types stand in as
+    their text.
     """
     cols = []
     for i, k in enumerate(keys):
@@ -46,6 +46,7 @@ def with_join_keys(df: DataFrame, keys) -> tuple[DataFrame, list[str]]:
             df = df.withColumn(f"_jn{i}", F.col(k).isNull())
             cols += [f"_jk{i}", f"_jn{i}"]
         else:
-            df = df.withColumn(f"_jk{i}", F.col(k))
-            cols.append(f"_jk{i}")
+            df = df.withColumn(f"_jk{i}", F.coalesce(F.col(k).cast("string"), F.lit("")))
+            df = df.withColumn(f"_jn{i}", F.col(k).isNull())
+            cols += [f"_jk{i}", f"_jn{i}"]
     return df, cols

@@ -58,7 +58,7 @@ def change_type_counts(feed: DataFrame, key: str = "origin") -> DataFrame:
 def version_gaps(feed: DataFrame) -> DataFrame:
     """Versions from 1 to the highest present that have no feed row at all."""
     present = feed.select(F.col(FEED_VERSION).alias("version")).distinct()
-    top = feed.agg(F.max(FEED_VERSION).alias("_max"))
+    top = feed.agg(F.max(FEED_VERSION).alias("_max")).where("_max >= 1")  # a sequence from 1 to 0 would count down
     every = top.select(F.explode(F.sequence(F.lit(1).cast("long"), F.col("_max"))).alias("version"))
     return every.join(present, "version", "left_anti")
 

@@ -80,10 +80,11 @@ def changed_key_estimate(recipients: DataFrame, replica_rows: DataFrame, feed: D
     One HyperLogLog sketch per commit version (merged map-side), then for
     each version the union of the sketches at and above it; a recipient at
     position p reads the union at p.  lgConfigK 14 keeps the relative
-    standard error under 1%.
+    standard error under 1%.  Keys are sketched by their hash, because a sketch
+    passes over empty strings.
     """
     sketches = feed.where(F.col(key).isNotNull()).groupBy(FEED_VERSION).agg(
-        F.hll_sketch_agg(key, lg_config_k).alias("_sk"))
+        F.hll_sketch_agg(F.xxhash64(key), lg_config_k).alias("_sk"))
     top = feed.agg(F.max(FEED_VERSION).alias("_max"))
     every = top.select(F.explode(F.sequence(F.lit(0).cast("long"), F.col("_max"))).alias(FEED_VERSION))
     # One row per version: the suffix union runs over the commit count, not the data.

@@ -58,7 +58,7 @@ def state_history(feed: DataFrame, keys=DEFAULT_KEYS, amount: str = "amount") ->
         F.lead(COMMIT_VERSION).over(per_key).alias("_next"),
     ).withColumn("_pp", F.coalesce(F.lag("_p").over(per_key), F.lit(0))) \
      .withColumn("_pa", F.coalesce(F.lag("_a").over(per_key), F.lit(0)))
-    top = feed.agg(F.max(FEED_VERSION).alias("_max"))
+    top = feed.agg(F.max(FEED_VERSION).alias("_max")).where("_max >= 1")  # a sequence from 1 to 0 would count down
     per_version = steps.groupBy(F.col(COMMIT_VERSION).alias("version")).agg(
         F.sum(F.col("_p") - F.col("_pp")).alias("d_rows"),
         F.sum(F.col("_a") - F.col("_pa")).alias("d_amount"),

@@ -129,11 +129,12 @@ def full_refresh(table: ReplicaTable, snapshot: DataFrame) -> DataFrame:
 def measure(changes: DataFrame) -> tuple[int, int]:
     """Rows and estimated bytes of a (staged) change set, in one aggregate.
 
-    The estimate is the byte length of string columns plus eight bytes for
-    every other column, plus a fixed per-row overhead.
+    The estimate is eight bytes for numbers and times, the byte length of the
+    text of every other column, and a fixed per-row overhead.
     """
-    widths = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType)
-              else F.lit(8) for f in changes.schema.fields]
+    fixed = (T.NumericType, T.DatetimeType, T.BooleanType)
+    widths = [F.lit(8) if isinstance(f.dataType, fixed) else F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0))
+              for f in changes.schema.fields]
     row = changes.agg(F.count(F.lit(1)), F.sum(sum(widths[1:], widths[0]) + F.lit(16))).first()
     return int(row[0]), int(row[1] or 0)
 

@@ -31,11 +31,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 class Workspace:
-    """A run-scoped folder plus a catalog database for the tables of one job."""
+    """A folder plus a catalog database for the tables of one job.
 
-    def __init__(self, spark: SparkSession, name: str, root: str | None = None):
+    By default both are new.  A ``run`` name of your own makes them last: the
+    next workspace with the same ``name`` and ``run`` opens what is there.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, root: str | None = None, run: str | None = None):
         self.spark = spark
-        run = uuid.uuid4().hex[:12]
+        self._lasting = run is not None
+        run = run or uuid.uuid4().hex[:12]
         self.name = f"{name}-{run}"
         self.root = f"{(root or shared_root(spark)).rstrip('/')}/tidemark/{self.name}"
         self.database = f"tidemark_{name.replace('-', '_')}_{run}"
@@ -44,11 +49,17 @@ class Workspace:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.path('catalog')}'")
 
     def path(self, name: str) -> str:
-        """A folder under this run's root; the workspace records that it made it."""
+        """A folder under the workspace's root; recorded as made by this run unless it was there before."""
         p = f"{self.root}/{name}"
-        self._made.add(p)
+        if not self._lasting or not self.exists(p):
+            self._made.add(p)
         return p
 
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
     def table(self, name: str) -> str:
         """Fully qualified catalog name of table ``name`` in this run's database."""
         return f"`{self.database}`.`{name}`"

@@ -30,16 +30,17 @@ log = logging.getLogger(__name__)
 DEFAULT_TRIGGER = "30 seconds"
 
 
-def _replace_version(rows: DataFrame, path: str) -> None:
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(FEED_VERSION).parquet(path))
+def _replace_version(rows: DataFrame, path: str, version: int) -> None:
+    """Write one version's folder anew, so that a version without rows leaves none behind."""
+    rows.drop(FEED_VERSION).write.mode("overwrite").parquet(f"{path}/{FEED_VERSION}={version}")
 
 
 class Publisher:
     """Streams ``source_dir`` into a published table and a change feed inside a workspace.
 
     The table, feed and checkpoint folders belong to the workspace, so
-    ``reset`` can delete them and start again from the first file.
+    ``reset`` can delete them and start again from the first file.  In a
+    workspace that lasts, a new publisher goes on where the last one stopped.
     """
 
     def __init__(self, ws: Workspace, source_dir: str, schema: T.StructType = TABLE_SCHEMA,
@@ -66,11 +67,12 @@ class Publisher:
         return T.StructType(list(self.schema.fields) + list(FEED_SCHEMA.fields)[len(TABLE_SCHEMA.fields):])
 
     def create_tables(self) -> None:
-        """Create the published table and the feed, empty and typed."""
-        create_empty_feed(self.spark, self.feed_path, self.feed_schema)
-        table_schema = T.StructType(list(self.schema.fields) + [T.StructField(FEED_VERSION, T.LongType())])
-        self.spark.createDataFrame([], table_schema).write.mode("overwrite").partitionBy(FEED_VERSION) \
-            .parquet(self.table_path)
+        """Create the published table and the feed, empty and typed, where they are not there yet."""
+        if not self.ws.exists(self.feed_path):
+            create_empty_feed(self.spark, self.feed_path, self.feed_schema)
+        if not self.ws.exists(self.table_path):
+            create_empty_feed(self.spark, self.table_path,
+                              T.StructType([*self.schema.fields, T.StructField(FEED_VERSION, T.LongType())]))
 
     def source(self) -> DataFrame:
         """The drop folder as a stream: declared schema, header, ``files_per_trigger`` files per batch."""
@@ -85,8 +87,8 @@ class Publisher:
         feed = rows.select(*self.schema.fieldNames(), F.lit(INSERT).alias(FEED_CHANGE_TYPE), FEED_VERSION, FEED_TIMESTAMP)
         # The two writes are independent jobs; Spark runs them side by side.
         with ThreadPoolExecutor(max_workers=2) as pool:
-            for done in [pool.submit(_replace_version, table, self.table_path),
-                         pool.submit(_replace_version, feed, self.feed_path)]:
+            for done in [pool.submit(_replace_version, table, self.table_path, version),
+                         pool.submit(_replace_version, feed, self.feed_path, version)]:
                 done.result()
         rows.unpersist()
         self.last_version = version

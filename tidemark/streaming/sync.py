@@ -31,16 +31,17 @@ def streaming_sync(replica: ReplicaTable, feed_path: str, checkpoint: str, keys=
     """Run the streaming sync; with ``available_now`` it stops once every version is applied."""
     spark = replica.spark
     start = sync_position(replica.read())
-    stream = change_feed_scan(spark.readStream.schema(schema).parquet(feed_path), start)
+    stream = change_feed_scan(spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(feed_path), start)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         path = replica.ws.path(f"staging/stream-{batch_id}-{uuid.uuid4().hex[:8]}")
         compact_changes(batch.select(*schema.fieldNames()), keys, "latest").write.parquet(path)
         staged = spark.read.parquet(path)
         n_changes, size = measure(staged)
-        if n_changes == 0:
-            return
-        replica.replace(apply_changes(replica.read(), staged, keys, "upsert", choose_strategy(size, broadcast_limit(spark))))
+        if n_changes:
+            strategy = choose_strategy(size, broadcast_limit(spark))
+            replica.replace(apply_changes(replica.read(), staged, keys, "upsert", strategy))
+        replica.ws.remove(path)
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
