@@ -29,7 +29,7 @@ from tidemark.llm.shingles import hashed_windows, mixed, over_windows, run_start
 CHUNK, REMEMBERED = 4 << 20, 1 << 20
 #: Words of a minimiser: three are rarely so frequent that one bucket fills up.
 SEED_WORDS = 3
-SPAN = np.dtype([("doc", "<i8"), ("row", "<i8"), ("first", "<i4"), ("words", "<i4")])
+SPAN = np.dtype([("doc", "<i8"), ("row", "<i4"), ("first", "<i4"), ("words", "<i4")])
 
 
 def copies(one: np.ndarray, two: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +78,18 @@ def _spans(doc: np.ndarray, row: np.ndarray, at: np.ndarray, width: int) -> np.n
 
 def _packed(spans: np.ndarray, settled: bool, texts: list[bytes]) -> bytes:
     head = np.array([settled, len(spans)], "<i8").tobytes()
-    return zstandard.compress(b"".join((head, spans.tobytes(), b" ".join(texts))), 3)
+    columns = [spans[name].tobytes() for name in SPAN.names]  # compress better than rows
+    return zstandard.compress(b"".join((head, *columns, b" ".join(texts))), 3)
+
+
+def _unpacked(packed: bytes) -> tuple[bool, np.ndarray, bytes]:
+    data = zstandard.decompress(packed)
+    settled, n = np.frombuffer(data, "<i8", 2)
+    spans, at = np.empty(n, SPAN), 16
+    for name in SPAN.names:
+        spans[name] = np.frombuffer(data, SPAN[name], n, at)
+        at += spans[name].nbytes
+    return bool(settled), spans, data[at:]
 
 
 def _send(texts: list[bytes], docs: np.ndarray, rows: np.ndarray, width: int, buckets: int,
@@ -124,14 +135,12 @@ def _settle(packed: Iterable[bytes], width: int) -> Iterator[np.ndarray]:
     """Spans of words to remove, from all that was sent to one bucket."""
     spans, texts = [], []
     for data in packed:
-        data = zstandard.decompress(data)
-        settled, n = np.frombuffer(data, "<i8", 2)
-        own = np.frombuffer(data, SPAN, n, 16)
+        settled, own, text = _unpacked(data)
         if settled:
             yield own
         else:
             spans.append(own)
-            texts.append(data[16 + n * SPAN.itemsize:])
+            texts.append(text)
     if not spans:
         return
     spans = np.concatenate(spans)
@@ -150,14 +159,14 @@ def _settle(packed: Iterable[bytes], width: int) -> Iterator[np.ndarray]:
 def find_repeats(docs: DataFrame, width: int = 13, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Spans of words covered by windows that start in a document with a smaller id too.
 
-    Returns ``doc_id``, ``text_hash`` (``xxhash64`` of the text, which tells
+    Returns ``doc_id``, ``text_hash`` (Spark's ``hash`` of the text, which tells
     rows with a repeated id apart), ``first`` (from 0) and ``words``; spans
     may overlap.  Rows without an id or text have none.  Buckets are eight
     times ``spark.sql.shuffle.partitions``, each held by one task at a time.
     """
     buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(doc_id).cast("long").alias("doc"), F.xxhash64(text).alias("row"), F.encode(text, "UTF-8").alias("text"))
+        F.col(doc_id).cast("long").alias("doc"), F.hash(text).alias("row"), F.encode(text, "UTF-8").alias("text"))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Known()
@@ -175,7 +184,7 @@ def find_repeats(docs: DataFrame, width: int = 13, doc_id: str = "doc_id", text:
         return pa.table({"doc_id": spans["doc"], "text_hash": spans["row"], "first": spans["first"], "words": spans["words"]})
 
     return (rows.mapInArrow(send, "bucket int, packed binary").groupBy("bucket")
-                .applyInArrow(settle, "doc_id long, text_hash long, first int, words int"))
+                .applyInArrow(settle, "doc_id long, text_hash int, first int, words int"))
 
 
 def remove_repeats(docs: DataFrame, width: int = 13, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -191,7 +200,7 @@ def remove_repeats(docs: DataFrame, width: int = 13, doc_id: str = "doc_id", tex
     spans = (find_repeats(docs, width, doc_id, text).groupBy("doc_id", "text_hash")
              .agg(F.collect_list("first").alias("_first"), F.collect_list("words").alias("_words"))
              .withColumnsRenamed({"doc_id": "_doc", "text_hash": "_hash"}))
-    marked = docs.select(*kept).join(spans, (F.col(doc_id) == F.col("_doc")) & (F.xxhash64(text) == F.col("_hash")), "left")
+    marked = docs.select(*kept).join(spans, (F.col(doc_id) == F.col("_doc")) & (F.hash(text) == F.col("_hash")), "left")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
