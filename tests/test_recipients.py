@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from conftest import tables
+from tidemark.operators.merge import MergeConflictError
 from tidemark.plans import replica_jobs as rj
 
 
@@ -90,7 +91,7 @@ def test_sync_all_agrees_with_single_recipient_syncs(spark, folder):
             try:
                 synced = rj.sync_recipient_guarded_earliest(spark, path, rid).collect()
                 expected.update((rid, *tuple(r)) for r in synced)
-            except Exception:
+            except MergeConflictError:
                 # A conflicting guarded sync leaves the replica as it was.
                 expected.update((rid, *row) for row in rows)
     assert got == expected
