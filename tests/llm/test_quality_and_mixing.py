@@ -25,6 +25,25 @@ def test_voters_are_weighed_by_how_they_agree():
     assert (guess == truth).mean() > (best == truth).mean() - 0.01
 
 
+def test_insults_of_other_languages_are_learned_from_reviews(spark):
+    draw = random.Random(4)  # texts and insults made up for this test
+    plain = "der fluss und das haus ist von stein mit grau auf weg nicht die zu wald".split()
+    rows = []
+    for i in range(600):
+        words = draw.choices(plain, k=60)
+        if i % 6 == 0:
+            for at, insult in zip(draw.sample(range(60), 3), draw.sample(["zorkel", "mumpf", "gräzig", "plonk"], 3)):
+                words[at] = insult
+        rows.append((i, " ".join(words), quality.TOXIC if i % 6 == 0 else quality.CLEAN))
+    # Copies of one toxic text: their other words are no insults.
+    rows += [(1000 + i, "zorkel mumpf seltenes wort", quality.TOXIC) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, review int")
+    model = quality.train(docs, docs.where("doc_id < 300 or doc_id >= 1000").select("doc_id", "review"))
+    assert {"zorkel", "mumpf", "gräzig", "plonk"} <= set(model.insults) and not {"seltenes", "wort", "fluss"} & set(model.insults)
+    unseen = quality.score(docs, model).where("doc_id >= 300 and doc_id < 1000").collect()
+    assert all(r.keep == (r.review == quality.CLEAN) for r in unseen)
+
+
 def test_classifier_on_documents_it_has_not_seen(spark):
     draw = random.Random(1)  # texts made up for this test, insults included
     plain = lambda n: " ".join(draw.choices("the of and to in house river stone walks slowly green morning is that was".split(), k=n))

@@ -2,8 +2,9 @@
 
 Simple rules look at each document from different sides, and each votes for
 one class (clean, junk or toxic) or abstains.  Reviewers who have judged some
-of the documents are one more voter.  Expectation-maximisation
-estimates from how the votes agree how far each rule can be trusted, which
+of the documents are one more voter, and their reviews show which words are
+typical of toxic texts in languages without a list of insults.  Expectation-maximisation
+estimates from how the votes agree how far each voter can be trusted, which
 gives every combination of votes a probability for each class.  Those
 probabilities then train a linear classifier over hashed beginnings of words,
 which scores all documents.
@@ -11,6 +12,8 @@ which scores all documents.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -20,6 +23,8 @@ from pyspark.sql import functions as F
 
 CLASSES = ("clean", "junk", "toxic")
 CLEAN, JUNK, TOXIC, ABSTAIN = 0, 1, 2, 3
+#: Documents are kept from this probability of being clean on.
+KEEP_FROM = 0.2
 
 #: Frequent function words of English, French, German and Spanish.
 FUNCTION_WORDS = ("a an and are as at be by for from in is it not of on or that the this to was with "
@@ -32,10 +37,36 @@ INSULTS = ("idiot idiots idiotic moron morons moronic stupid dumb dumbass imbeci
            "retarded whore slut").split()
 
 
+NO_LETTERS = r"[^\p{L}]+"
 SYMBOLS, CAPITALS = "#$%&*+/<=>@[\\]^_`{|}~", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def with_votes(docs: DataFrame, text: str) -> DataFrame:
+@dataclass
+class QualityModel:
+    """The classifier, and the words that its rules take for insults."""
+
+    classifier: LogisticRegressionModel
+    insults: list[str]
+
+
+def learn_insults(reviewed: DataFrame, toxic_share: float, most: int = 500) -> list[str]:
+    """Words typical of the ``_text`` of documents with a toxic ``_review``; the ``most`` frequent, if there are more.
+
+    A word counts once for each word that it follows, so that copies of one
+    document count as one.  It must follow three words in toxic documents, and
+    be 30 times as frequent there as elsewhere.
+    """
+    words = F.split(F.lower(F.coalesce("_text", F.lit(""))), NO_LETTERS)
+    pairs = reviewed.select((F.col("_review") == TOXIC).alias("toxic"), words.alias("words")).select(
+        "toxic", F.explode(F.arrays_zip(F.col("words").alias("before"), F.slice("words", 2, F.size("words")).alias("word"))).alias("pair"))
+    toxic, other = F.col("toxic").cast("int"), (~F.col("toxic")).cast("int")
+    seen = (pairs.where("pair.word != ''").groupBy("pair.word", "pair.before").agg(F.max(toxic).alias("toxic"), F.max(other).alias("other"))
+                 .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+    typical = F.col("toxic") * (1 - toxic_share) >= 30 * toxic_share * (F.col("other") + 0.5)
+    return [r.word for r in seen.where((F.col("toxic") >= 3) & typical).orderBy(F.desc("toxic"), "word").limit(most).collect()]
+
+
+def with_votes(docs: DataFrame, text: str, insulting: list[str]) -> DataFrame:
     """Add ``_words`` and, in ``_votes``, one vote per rule: the number of a class, or ``ABSTAIN``.
 
     A null text is an empty one, which the rule on length calls junk.
@@ -53,7 +84,7 @@ def with_votes(docs: DataFrame, text: str) -> DataFrame:
         "_words": F.split(F.lower(body), r"\s+"), "_length": F.greatest(F.length(F.trim(body)), F.lit(1)),
         "_symbols": count(SYMBOLS), "_capitals": count(CAPITALS), "_shouts": (F.length(body) - F.length(F.replace(body, F.lit("!!")))) / 2,
         "_sentences": F.size(sentences), "_different": F.size(F.array_distinct(sentences)),
-        "_insults": distinct(F.split(F.lower(body), r"[^a-z]+"), INSULTS)})
+        "_insults": distinct(F.split(F.lower(body), NO_LETTERS), insulting)})
     words = F.size("_words")
     docs = docs.withColumn("_function_words", distinct(F.col("_words"), FUNCTION_WORDS) / F.least(words / 10, F.lit(10)))
 
@@ -72,9 +103,10 @@ def with_votes(docs: DataFrame, text: str) -> DataFrame:
         rule((capitals > 0.2, JUNK), (capitals < 0.1, CLEAN)),
         rule((repeated > 0.3, JUNK), (repeated < 0.1, CLEAN)),
         rule((words < 20, ABSTAIN), (F.col("_function_words") < 0.3, JUNK), (F.col("_function_words") > 0.6, CLEAN)),
-        rule((insults > 0, TOXIC)),
+        # One such word alone proves nothing: some are learned.
         rule((insults > 1, TOXIC)),
-        rule((insults / words > 0.01, TOXIC), (insults == 0, CLEAN)),
+        rule((insults > 2, TOXIC)),
+        rule(((insults > 1) & (insults / words > 0.01), TOXIC), (insults < 2, CLEAN)),
     ))
 
 
@@ -104,16 +136,16 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np
     return belief
 
 
-def _with_features(docs: DataFrame, text: str, features: int) -> DataFrame:
+def _with_features(docs: DataFrame, text: str, insults: list[str], features: int) -> DataFrame:
     """Add ``_features``: which beginnings of words and which votes a document has, hashed."""
     cast = F.transform("_votes", lambda vote, i: F.concat_ws(" ", F.lit("vote"), i, vote))
-    docs = with_votes(docs, text).withColumn("_terms", F.concat(F.transform("_words", lambda w: F.substring(w, 1, 5)), cast))
+    docs = with_votes(docs, text, insults).withColumn("_terms", F.concat(F.transform("_words", lambda w: F.substring(w, 1, 5)), cast))
     return HashingTF(inputCol="_terms", outputCol="_features", numFeatures=features, binary=True).transform(docs)
 
 
 def train(docs: DataFrame, reviews: DataFrame | None = None, text: str = "text", doc_id: str = "doc_id",
-          sample_rows: int = 20_000, features: int = 1 << 16) -> LogisticRegressionModel | None:
-    """Estimate how reliable each voter is on all documents, and fit the classifier on ``sample_rows`` at most.
+          sample_rows: int = 20_000, features: int = 1 << 16) -> QualityModel | None:
+    """Estimate how reliable each voter is on all documents, and fit the classifier on about ``sample_rows`` at most.
 
     ``reviews`` has ``doc_id`` and ``review``, the number of a class or null.
     The sample is drawn from the reviewed documents if there are any, else
@@ -123,8 +155,16 @@ def train(docs: DataFrame, reviews: DataFrame | None = None, text: str = "text",
     review = F.coalesce("_review", F.lit(ABSTAIN))
     if reviews is None:
         reviews = docs.select(F.col("_id").alias("doc_id"), F.lit(None).cast("int").alias("review")).limit(0)
-    reviews = reviews.groupBy(F.col("doc_id").alias("_id")).agg(F.max("review").cast("int").alias("_review"))
-    cast = with_votes(docs, "_text").select("_id", "_votes").join(reviews, "_id", "left")
+    reviews = (reviews.where(F.col("review").isNotNull()).groupBy(F.col("doc_id").alias("_id"))
+                      .agg(F.max("review").cast("int").alias("_review")))
+    found = reviews.agg(F.count("*").alias("n"), F.count_if(F.col("_review") == TOXIC).alias("toxic")).first()
+
+    def chosen(n: int) -> Column:
+        return F.pmod(F.xxhash64("_id"), F.lit(max(n, 1))) < sample_rows  # by hash: the same documents whenever it runs
+
+    reviewed = docs.where(chosen(found.n)).join(reviews.where(chosen(found.n)), "_id")
+    insults = sorted({*INSULTS, *(learn_insults(reviewed, found.toxic / found.n) if found.toxic else [])})
+    cast = with_votes(docs, "_text", insults).select("_id", "_votes").join(reviews, "_id", "left")
     seen = cast.groupBy(F.concat("_votes", F.array(review)).alias("_all")).count().collect()  # a few thousand at most
     if not seen:
         return None
@@ -132,32 +172,34 @@ def train(docs: DataFrame, reviews: DataFrame | None = None, text: str = "text",
     belief = fit_votes(patterns, counts)
     table = docs.sparkSession.createDataFrame(list(zip(patterns.tolist(), belief.tolist())),
                                               "_all array<int>, _belief array<double>")
-    reviewed = patterns[:, -1] != ABSTAIN
-    n = int(counts[reviewed].sum() if reviewed.any() else counts.sum())
-    chosen = F.pmod(F.xxhash64("_id"), F.lit(n)) < sample_rows  # by hash: the same documents whenever it runs
-    if reviewed.any():
-        sample = docs.where(chosen).join(reviews.where(chosen & F.col("_review").isNotNull()), "_id")
+    if (patterns[:, -1] != ABSTAIN).any():
+        sample = reviewed
     else:
-        sample = docs.where(chosen).withColumn("_review", F.lit(None).cast("int"))
-    rows = (_with_features(sample, "_text", features).withColumn("_all", F.concat("_votes", F.array(review)))
+        sample = docs.where(chosen(int(counts.sum()))).withColumn("_review", F.lit(None).cast("int"))
+    rows = (_with_features(sample, "_text", insults, features).withColumn("_all", F.concat("_votes", F.array(review)))
             .join(F.broadcast(table), "_all")  # one row per pattern
             .select("_features", F.posexplode("_belief").alias("label", "weight")).where("weight > 0.01"))
-    return LogisticRegression(featuresCol="_features", labelCol="label", weightCol="weight", family="multinomial",
-                              regParam=1e-3, maxIter=30).fit(rows)
+    classifier = LogisticRegression(featuresCol="_features", labelCol="label", weightCol="weight", family="multinomial",
+                                    regParam=1e-3, maxIter=30).fit(rows)
+    return QualityModel(classifier, insults)
+
 
+def score(docs: DataFrame, model: QualityModel | None, text: str = "text") -> DataFrame:
+    """Add ``quality`` (probability of being clean), ``verdict`` and ``keep`` to ``docs``.
 
-def score(docs: DataFrame, model: LogisticRegressionModel | None, text: str = "text") -> DataFrame:
-    """Add ``quality`` (probability of being clean), ``verdict`` (the likeliest class) and ``keep`` to ``docs``."""
+    The verdict is clean from a probability of ``KEEP_FROM`` on, else the likelier of the other classes.
+    """
     added = ("quality", "verdict", "keep")
     kept = [c for c in docs.columns if c not in added]
     if model is None:
         return docs.select(*kept, F.lit(1.0).alias("quality"), F.lit("clean").alias("verdict"), F.lit(True).alias("keep"))
-    rows = _with_features(docs.select(*kept), text, model.numFeatures)
-    model = (model.copy().setFeaturesCol("_features").setProbabilityCol("_chance")
-                  .setPredictionCol("").setRawPredictionCol(""))
+    rows = _with_features(docs.select(*kept), text, model.insults, model.classifier.numFeatures)
+    classifier = (model.classifier.copy().setFeaturesCol("_features").setProbabilityCol("_chance")
+                       .setPredictionCol("").setRawPredictionCol(""))
     # Exploding a single element keeps Spark from computing the features again for each column made from it.
     chance = F.explode(F.array(vector_to_array("_chance"))).alias("_chance")
-    verdict = F.array(*[F.lit(c) for c in CLASSES])[F.array_position("_chance", F.array_max("_chance")).cast("int") - 1]
-    return (model.transform(rows).select(*kept, chance)
-                 .select(*kept, F.col("_chance")[CLEAN].alias("quality"), verdict.alias("verdict"))
-                 .withColumn("keep", F.col("verdict") == CLASSES[CLEAN]))
+    verdict = (F.when(F.col("_chance")[CLEAN] >= KEEP_FROM, CLASSES[CLEAN])
+                .when(F.col("_chance")[JUNK] >= F.col("_chance")[TOXIC], CLASSES[JUNK]).otherwise(CLASSES[TOXIC]))
+    return (classifier.transform(rows).select(*kept, chance)
+                      .select(*kept, F.col("_chance")[CLEAN].alias("quality"), verdict.alias("verdict"))
+                      .withColumn("keep", F.col("verdict") == CLASSES[CLEAN]))
