@@ -12,12 +12,14 @@ which scores all documents.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +37,12 @@ FUNCTION_WORDS = ("a an and are as at be by for from in is it not of on or that
 INSULTS = ("idiot idiots idiotic moron morons moronic stupid dumb dumbass imbecile scum scumbag trash garbage loser losers "
            "pathetic worthless disgusting clown clowns filth filthy vermin bastard bitch asshole shit fuck fucking retard "
            "retarded whore slut").split()
+_FUNCTION_WORDS = frozenset(FUNCTION_WORDS)
 
 
 NO_LETTERS = r"[^\p{L}]+"
-SYMBOLS, CAPITALS = "#$%&*+/<=>@[\\]^_`{|}~", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SYMBOLS, CAPITALS = b"#$%&*+/<=>@[\\]^_`{|}~", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SENTENCE_END, LETTERS = re.compile(r"[.!?\n]+"), re.compile(r"[^\W\d_]+")
 
 
 @dataclass
@@ -66,48 +70,40 @@ def learn_insults(reviewed: DataFrame, toxic_share: float, most: int = 500) -> l
     return [r.word for r in seen.where((F.col("toxic") >= 3) & typical).orderBy(F.desc("toxic"), "word").limit(most).collect()]
 
 
-def with_votes(docs: DataFrame, text: str, insulting: list[str]) -> DataFrame:
-    """Add ``_words`` and, in ``_votes``, one vote per rule: the number of a class, or ``ABSTAIN``.
+def votes(text: str, words: list[str], insulting: frozenset[str]) -> list[int]:
+    """One vote per rule on a text and its lower-case words: the number of a class, or ``ABSTAIN``."""
+    n, length, body = len(words), max(len(text.strip()), 1), text.encode()
+    symbols = (len(body) - len(body.translate(None, SYMBOLS))) / n
+    capitals = (len(body) - len(body.translate(None, CAPITALS))) / length
+    shouts = text.count("!!") / n
+    sentences = SENTENCE_END.split(text)
+    repeated = 1 - len(set(sentences)) / len(sentences)
+    function_words = len(_FUNCTION_WORDS.intersection(words)) / min(n / 10, 10)
+    insults = len(insulting.intersection(LETTERS.findall(text.lower())))
+    return [
+        JUNK if len(text.strip()) < 3 else ABSTAIN,
+        JUNK if symbols > 0.2 else CLEAN if symbols < 0.05 else ABSTAIN,
+        JUNK if shouts > 0.1 else CLEAN if shouts == 0 else ABSTAIN,
+        JUNK if capitals > 0.2 else CLEAN if capitals < 0.1 else ABSTAIN,
+        JUNK if repeated > 0.3 else CLEAN if repeated < 0.1 else ABSTAIN,
+        ABSTAIN if n < 20 else JUNK if function_words < 0.3 else CLEAN if function_words > 0.6 else ABSTAIN,
+        # One insult alone proves nothing: some are learned.
+        TOXIC if insults > 1 else ABSTAIN,
+        TOXIC if insults > 2 else ABSTAIN,
+        CLEAN if insults < 2 else TOXIC if insults / n > 0.01 else ABSTAIN,
+    ]
+
+
+def examine(text: str | None, insulting: frozenset[str], features: int) -> tuple[list[int], list[int]]:
+    """The votes on a text, and which beginnings of words and which votes it has, hashed to ``features`` numbers.
 
     A null text is an empty one, which the rule on length calls junk.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-
-    def count(characters: str) -> Column:
-        return F.length(body) - F.length(F.translate(body, characters, ""))
-
-    def distinct(words: Column, known: list[str]) -> Column:
-        return F.size(F.array_intersect(words, F.array(*[F.lit(w) for w in known])))
-
-    sentences = F.split(body, r"[.!?\n]+")
-    docs = docs.withColumns({
-        "_words": F.split(F.lower(body), r"\s+"), "_length": F.greatest(F.length(F.trim(body)), F.lit(1)),
-        "_symbols": count(SYMBOLS), "_capitals": count(CAPITALS), "_shouts": (F.length(body) - F.length(F.replace(body, F.lit("!!")))) / 2,
-        "_sentences": F.size(sentences), "_different": F.size(F.array_distinct(sentences)),
-        "_insults": distinct(F.split(F.lower(body), NO_LETTERS), insulting)})
-    words = F.size("_words")
-    docs = docs.withColumn("_function_words", distinct(F.col("_words"), FUNCTION_WORDS) / F.least(words / 10, F.lit(10)))
-
-    def rule(*cases: tuple[Column, int]) -> Column:
-        out = F.lit(ABSTAIN)
-        for condition, vote in reversed(cases):
-            out = F.when(condition, vote).otherwise(out)
-        return out
-
-    repeated = 1 - F.col("_different") / F.col("_sentences")
-    symbols, capitals, insults = F.col("_symbols") / words, F.col("_capitals") / F.col("_length"), F.col("_insults")
-    return docs.withColumn("_votes", F.array(
-        rule((F.col("_length") < 3, JUNK)),
-        rule((symbols > 0.2, JUNK), (symbols < 0.05, CLEAN)),
-        rule((F.col("_shouts") / words > 0.1, JUNK), (F.col("_shouts") == 0, CLEAN)),
-        rule((capitals > 0.2, JUNK), (capitals < 0.1, CLEAN)),
-        rule((repeated > 0.3, JUNK), (repeated < 0.1, CLEAN)),
-        rule((words < 20, ABSTAIN), (F.col("_function_words") < 0.3, JUNK), (F.col("_function_words") > 0.6, CLEAN)),
-        # One such word alone proves nothing: some are learned.
-        rule((insults > 1, TOXIC)),
-        rule((insults > 2, TOXIC)),
-        rule(((insults > 1) & (insults / words > 0.01), TOXIC), (insults < 2, CLEAN)),
-    ))
+    text = text or ""
+    words = text.lower().split() or [""]
+    cast = votes(text, words, insulting)
+    terms = {w[:5] for w in words} | {f"vote {i} {v}" for i, v in enumerate(cast)}
+    return cast, sorted({crc32(t.encode()) % features for t in terms})
 
 
 def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -136,13 +132,6 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np
     return belief
 
 
-def _with_features(docs: DataFrame, text: str, insults: list[str], features: int) -> DataFrame:
-    """Add ``_features``: which beginnings of words and which votes a document has, hashed."""
-    cast = F.transform("_votes", lambda vote, i: F.concat_ws(" ", F.lit("vote"), i, vote))
-    docs = with_votes(docs, text, insults).withColumn("_terms", F.concat(F.transform("_words", lambda w: F.substring(w, 1, 5)), cast))
-    return HashingTF(inputCol="_terms", outputCol="_features", numFeatures=features, binary=True).transform(docs)
-
-
 def train(docs: DataFrame, reviews: DataFrame | None = None, text: str = "text", doc_id: str = "doc_id",
           sample_rows: int = 20_000, features: int = 1 << 16) -> QualityModel | None:
     """Estimate how reliable each voter is on all documents, and fit the classifier on about ``sample_rows`` at most.
@@ -164,7 +153,18 @@ def train(docs: DataFrame, reviews: DataFrame | None = None, text: str = "text",
 
     reviewed = docs.where(chosen(found.n)).join(reviews.where(chosen(found.n)), "_id")
     insults = sorted({*INSULTS, *(learn_insults(reviewed, found.toxic / found.n) if found.toxic else [])})
-    cast = with_votes(docs, "_text", insults).select("_id", "_votes").join(reviews, "_id", "left")
+    insulting = frozenset(insults)
+
+    @F.pandas_udf("array<int>")
+    def cast_votes(texts: pd.Series) -> pd.Series:
+        return pd.Series([votes(t or "", (t or "").lower().split() or [""], insulting) for t in texts])
+
+    @F.udf(VectorUDT())
+    def hashed(text: str | None) -> SparseVector:
+        terms = examine(text, insulting, features)[1]
+        return SparseVector(features, terms, np.ones(len(terms)))
+
+    cast = docs.select("_id", cast_votes("_text").alias("_votes")).join(reviews, "_id", "left")
     seen = cast.groupBy(F.concat("_votes", F.array(review)).alias("_all")).count().collect()  # a few thousand at most
     if not seen:
         return None
@@ -176,7 +176,7 @@ def train(docs: DataFrame, reviews: DataFrame | None = None, text: str = "text",
         sample = reviewed
     else:
         sample = docs.where(chosen(int(counts.sum()))).withColumn("_review", F.lit(None).cast("int"))
-    rows = (_with_features(sample, "_text", insults, features).withColumn("_all", F.concat("_votes", F.array(review)))
+    rows = (sample.select(hashed("_text").alias("_features"), F.concat(cast_votes("_text"), F.array(review)).alias("_all"))
             .join(F.broadcast(table), "_all")  # one row per pattern
             .select("_features", F.posexplode("_belief").alias("label", "weight")).where("weight > 0.01"))
     classifier = LogisticRegression(featuresCol="_features", labelCol="label", weightCol="weight", family="multinomial",
@@ -193,13 +193,25 @@ def score(docs: DataFrame, model: QualityModel | None, text: str = "text") -> Da
     kept = [c for c in docs.columns if c not in added]
     if model is None:
         return docs.select(*kept, F.lit(1.0).alias("quality"), F.lit("clean").alias("verdict"), F.lit(True).alias("keep"))
-    rows = _with_features(docs.select(*kept), text, model.insults, model.classifier.numFeatures)
-    classifier = (model.classifier.copy().setFeaturesCol("_features").setProbabilityCol("_chance")
-                       .setPredictionCol("").setRawPredictionCol(""))
-    # Exploding a single element keeps Spark from computing the features again for each column made from it.
-    chance = F.explode(F.array(vector_to_array("_chance"))).alias("_chance")
+    features, insulting = model.classifier.numFeatures, frozenset(model.insults)
+    known = model.classifier.numClasses  # the last classes are missing if no document may belong to them
+    weights = np.zeros((features, len(CLASSES)))
+    weights[:, :known] = model.classifier.coefficientMatrix.toArray().T
+    start = np.full(len(CLASSES), -np.inf)
+    start[:known] = model.classifier.interceptVector.toArray()
+
+    @F.pandas_udf("array<double>")
+    def chances(texts: pd.Series) -> pd.Series:
+        out = []
+        for text in texts:
+            sums = start + weights[examine(text, insulting, features)[1]].sum(axis=0)
+            odds = np.exp(sums - sums.max())
+            out.append(odds / odds.sum())
+        return pd.Series(out)
+
+    # Exploding a single element keeps Spark from examining the texts again for each column made from it.
+    chance = F.explode(F.array(chances(F.col(text)))).alias("_chance")
     verdict = (F.when(F.col("_chance")[CLEAN] >= KEEP_FROM, CLASSES[CLEAN])
                 .when(F.col("_chance")[JUNK] >= F.col("_chance")[TOXIC], CLASSES[JUNK]).otherwise(CLASSES[TOXIC]))
-    return (classifier.transform(rows).select(*kept, chance)
-                      .select(*kept, F.col("_chance")[CLEAN].alias("quality"), verdict.alias("verdict"))
-                      .withColumn("keep", F.col("verdict") == CLASSES[CLEAN]))
+    return (docs.select(*kept, chance).select(*kept, F.col("_chance")[CLEAN].alias("quality"), verdict.alias("verdict"))
+                .withColumn("keep", F.col("verdict") == CLASSES[CLEAN]))
