@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
+import numpy as np
+
 from tidemark.llm.components import components
-from tidemark.llm.near_duplicates import near_duplicate_groups
+from tidemark.llm.near_duplicates import near_duplicate_groups, sketch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -55,6 +58,35 @@ def test_equals_all_pairs(spark):
     assert sorted(map(tuple, near_duplicate_groups(table, 85).collect())) == plain([r[:2] for r in rows], 85)
 
 
+def test_rare_links_in_a_large_family_of_one_template(spark):
+    """Few pairs are similar enough, and they meet only in large buckets, behind documents that match nobody."""
+    draw = random.Random(9)
+    fields = [[draw.randrange(40) for _ in range(6)] for _ in range(400)]
+    part = lambda i, value: [f"common{i}_{n}" for n in range(60)] + [f"field{i}_{value}_{n}" for n in range(6)]
+    docs = [(doc, " ".join(word for i, value in enumerate(values) for word in part(i, value))) for doc, values in enumerate(fields)]
+    sets, group = [shingles(text) for _, text in docs], list(range(len(docs)))
+    for a, b in itertools.combinations(group, 2):
+        common = len(sets[a] & sets[b])
+        if 100 * common >= 85 * (len(sets[a]) + len(sets[b]) - common):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert len(set(group)) == 381
+    found = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string"), 85)
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == group
+
+
+def test_sketches_never_overstate_the_difference():
+    draw = np.random.default_rng(2)
+    for n in (1, 31, 33, 500, 3000):
+        a = draw.integers(0, 2 ** 64, n, np.uint64)
+        b = np.concatenate([a[n // 10:], draw.integers(0, 2 ** 64, n // 8, np.uint64)])
+        one, two = sorted(map(sketch, (a, b)), key=len)
+        while len(two) > len(one):
+            two = two[:len(two) // 2] ^ two[len(two) // 2:]
+        differing = int(np.bitwise_count((one ^ two).view(np.uint64)).sum())
+        assert (n // 10 + n // 8) / 2 <= differing <= n // 10 + n // 8
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(60)]
     star = [(100, 100 + i) for i in range(1, 200)]

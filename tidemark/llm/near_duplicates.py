@@ -8,11 +8,15 @@ bins are hashed to buckets.  Documents that share a bucket are candidates.
 A bucket's candidates form a star: the document that meets most others in its
 buckets, as an original does among its copies, is compared with all of them, on
 their full sets of shingles.  Where that leaves a bucket in several components,
-its next two documents become centres too, and then twice as many each time for
-as long as that still joins components.  Buckets of up to four documents are
-thus compared in full, and large groups of copies cost a few comparisons for
-each document.  A similar pair has about a dozen buckets in common, and each
-gives it another chance to meet or to be joined through a third document.
+its next eight documents become centres too, and then eight times as many each
+time, until the bucket is one component or every pair between its components has
+been compared.  Large groups of copies thus cost a few comparisons for each
+document, and no similar pair that shares a bucket is passed over.
+
+Most pairs of a large bucket of documents made from one template are not similar
+enough.  A sketch of each set, a few bits for each shingle, gives a number of
+shingles that two sets differ in at least.  Pairs for which that is too many are
+dropped where they meet; only the others are written and get their full sets.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -76,6 +80,21 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of 2 to 4 bins a shingle holds an odd number of them, as bits.
+
+    A bin in which two sets differ holds a shingle that only one of them has.
+    The two halves of a sketch combined by exclusive or are the sketch of half the size.
+    """
+    size = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _sum(shingles: np.ndarray, seed: int) -> int:
+    return int(mixed(shingles + np.uint64(seed)).sum(dtype=np.uint64).view(np.int64))
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     """Ids and shingle sets, some megabytes of text at a time."""
     for batch in batches:
@@ -92,7 +111,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs, sets in _chunks(batches):
         sizes = np.array([len(s) for s in sets])
-        sums = [[int(mixed(s + np.uint64(seed)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for seed in (0, 1)]
+        sums = [[_sum(s, seed) for s in sets] for seed in (0, 1)]
         keys = np.zeros((len(sets), BANDS), np.uint64)
         if sizes.any():
             keys[sizes > 0] = band_keys(signatures([s for s in sets if len(s)]))
@@ -103,7 +122,8 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs, sets in _chunks(batches):
-        yield pa.RecordBatch.from_arrays([docs, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc", "shingles"])
+        lists = [pa.array(x, pa.list_(pa.int64())) for x in ([sketch(s) for s in sets], [s.view(np.int64) for s in sets])]
+        yield pa.RecordBatch.from_arrays([docs, pa.array([_sum(s, 0) for s in sets], pa.int64()), *lists], ["doc", "one", "sketch", "shingles"])
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -122,31 +142,34 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc
     same = ["n", "one", "two"]  # documents with equal sets go on as one, the smallest
     classes = (signed.where("n > 0 and doc is not null").groupBy(*same)
                      .agg(F.min(F.struct("doc", "keys")).alias("least")).select(*same, "least.*"))
-    entries = classes.select("doc", F.explode("keys").alias("key"))
+    entries = classes.select("doc", "one", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     met = entries.join(shared, "key").checkpoint()
     ranks = met.groupBy("doc").agg((-F.sum("members")).alias("rank"))
-    rows = met.select("key", "doc").join(ranks, "doc").withColumn("component", F.col("doc")).checkpoint()
-    sets = (source.join(rows.select("doc").distinct(), "doc", "left_semi")
-                  .mapInArrow(_sets, "doc long, shingles array<long>").checkpoint())
+    sets = (source.join(ranks.select("doc"), "doc", "left_semi")
+                  .mapInArrow(_sets, "doc long, one long, sketch array<long>, shingles array<long>").checkpoint())
+    sketches = sets.select("doc", "one", F.size("shingles").alias("n"), "sketch").dropDuplicates(["doc", "one"])
+    rows = (met.select("key", "doc", "one").join(ranks, "doc").join(sketches, ["doc", "one"])
+               .select("key", "doc", "rank", "n", "sketch", F.col("doc").alias("component")).checkpoint())
 
     links = rows.select(F.col("doc").alias("a"), F.col("doc").alias("b")).limit(0)
     groups, centres = None, 0
     while not rows.isEmpty():
-        upto = 2 * centres + 1
+        upto = 8 * centres + 1
         place = F.row_number().over(Window.partitionBy("key").orderBy("rank", "doc"))
         chosen = (rows.withColumn("place", place).where((F.col("place") <= upto) & (F.col("place") > centres))
-                      .select("key", F.col("doc").alias("a"), F.col("rank").alias("_rank"), F.col("component").alias("_component")))
-        pairs = (rows.join(chosen, "key").where("(rank, doc) > (_rank, a) and component != _component")
-                     .select("a", F.col("doc").alias("b")).distinct())
-        links = links.unionByName(_similar(pairs, sets, percent)).checkpoint()
-        groups, centres = components(links), upto
-        rows = (rows.withColumnRenamed("component", "old").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-                    .select("key", "doc", "rank", "old", F.coalesce("component", "doc").alias("component")))
-        left = (rows.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.max((F.col("component") != F.col("old")) | F.lit(centres == 1)).alias("joined"))
-                    .where((F.col("members") > centres + 1) & (F.col("low") < F.col("high")) & F.col("joined")))
-        rows = rows.drop("old").join(left, "key", "left_semi").checkpoint()
+                      .select("key", *(F.col(c).alias(f"_{c}") for c in ("doc", "rank", "n", "sketch", "component"))))
+        pairs = (rows.join(chosen, "key").where("(rank, doc) > (_rank, _doc) and component != _component").where(_may_be_similar(percent))
+                     .select(F.col("_doc").alias("a"), F.col("doc").alias("b")).distinct())
+        new, centres = _similar(pairs, sets, percent).checkpoint(), upto
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            groups = components(links)
+            rows = (rows.drop("component").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+                        .withColumn("component", F.coalesce("component", "doc")))
+        left = (rows.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+                    .where((F.col("members") > centres + 1) & (F.col("low") < F.col("high"))).select("key"))
+        rows = rows.join(left, "key", "left_semi").checkpoint()
 
     found = signed.drop("keys").join(classes.select(*same, F.col("doc").alias("node")), same, "left")
     if groups is not None:
@@ -158,6 +181,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, doc_id: str = "doc
                         F.col("doc").eqNullSafe(component).alias("kept"))
 
 
+def _may_be_similar(percent: int) -> Column:
+    """False only for pairs (``n``, ``sketch``, ``_n``, ``_sketch``) whose sets differ in too many shingles."""
+    half = lambda s: f"zip_with(slice({s}, 1, size({s}) div 2), slice({s}, size({s}) div 2 + 1, size({s}) div 2), (x, y) -> x ^ y)"
+    differing = lambda a, b: f"aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x)"
+    least = f"""case when size(sketch) = size(_sketch) then {differing("sketch", "_sketch")}
+                     when size(sketch) = 2 * size(_sketch) then {differing(half("sketch"), "_sketch")}
+                     when 2 * size(sketch) = size(_sketch) then {differing("sketch", half("_sketch"))} else 0 end"""
+    few = lambda n: f"({n}) * {100 + percent} <= (n + _n) * {100 - percent}"
+    return F.expr(f"{few('abs(n - _n)')} and {few(least)}")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     common = F.size(F.array_intersect("_a", "_b"))
