@@ -24,6 +24,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder under the shared one that no other run uses."""
+    return f"{shared_root(spark)}/tidemark/{name}-{uuid.uuid4().hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder when the session has no directory yet."""
     if not spark.sparkContext.getCheckpointDir():
