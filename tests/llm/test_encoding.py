@@ -32,6 +32,17 @@ def test_equals_the_library_on_whole_texts():
         assert ids == plain.encode(text, add_special_tokens=False).ids, text[:40]
 
 
+def test_long_texts_are_joined_from_halves(monkeypatch):
+    plain, encoder, draw, joined = tokenizers.Tokenizer.from_file(PATH), Encoder(PATH), random.Random(2), []
+    join = Encoder._join_texts
+    monkeypatch.setattr(Encoder, "_join_texts", lambda self, *sides: joined.append(1) or join(self, *sides))
+    for length in (4097, 9000, 30_000, 100_001):
+        text = "".join(draw.choices("aeinstAÉß'.,!1 \n\t的", [9] * 8 + [1] * 6 + [20, 3, 1, 1], k=length))
+        joined.clear()
+        assert encoder.encode([text])[0] == plain.encode(text, add_special_tokens=False).ids
+        assert len(joined) >= length // 4096
+
+
 def test_joined_words_equal_whole_words():
     encoder, draw = Encoder(PATH), random.Random(9)
     for length in [513, 700, 1024, 1500, 2049] * 20:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import ball_tree, encoding, learned_partitions, mixing, near_duplicates, quality, repeats, sharding, url_rules, warc
+from tidemark.llm import (alignment, ball_tree, encoding, learned_partitions, mixing, near_duplicates, quality, repeats, sharding,
+                          token_files, url_rules, warc)
 from tidemark.sources.tables import read_table
-from tidemark.sources.workspace import shared_root
+from tidemark.sources.workspace import new_folder
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page, read the archives back, and return what each record says of its payload."""
-    path = f"{shared_root(spark)}/tidemark/archives-{uuid.uuid4().hex}"
+    path = new_folder(spark, "archives")
     warc.write_archives(read_table(spark, tables_dir, "pages"), path)
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
@@ -81,6 +80,19 @@ def encode_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoding.encode_documents(read_table(spark, tables_dir, "documents"), with_ids=False)
 
 
+def align_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, and how usual their links are in the corpus."""
+    aligned = alignment.align_tokens(read_table(spark, tables_dir, "documents"), digest=True)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents as compressed files, read these back, and return where each document lies."""
+    path = new_folder(spark, "token-ids")
+    token_files.write_tokens(read_table(spark, tables_dir, "documents"), path, end_id=1)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is repeated from earlier ones, and a digest of the words that stay."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -1,13 +1,16 @@
 """Encoding texts with a trained byte-pair vocabulary, and decoding them again.
 
-Ordinary texts go through the tokenizers library as they are.  Its merging is
-slow on long stretches without a break, such as encoded data or scripts that
-do not separate words.  Such a stretch is halved until the pieces are short,
-and all pieces are encoded at once.  Neighbouring halves are then joined: a
-window around the join is encoded anew and widened until its first and last
-token are those that the halves have there.  From there on outwards nothing
-can change, because byte-pair encoding is decided by pairs of neighbours, so
-the result is exactly that of encoding the whole stretch.
+A long text is halved until its pieces are short.  All pieces are encoded on
+their own and then joined pair by pair: a window around the join is encoded
+anew and widened until it begins and ends with what the two sides have there.
+From there on outwards nothing can change, because no token reaches across a
+blank, so the result is exactly that of encoding the whole text.
+
+Within a long stretch without a blank, such as encoded data or scripts that do
+not separate words, the same is done with single tokens: byte-pair encoding is
+decided by pairs of neighbours.
+
+Most words of a corpus are known ones.  Each is encoded once and then looked up.
 """
 
 from __future__ import annotations
@@ -16,47 +19,165 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
-from functools import cached_property
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+#: Texts longer than this many characters are encoded in halves.
+LONG_TEXT = 4096
 #: Stretches without a blank from this many characters on are encoded in halves.
 LONG_STRETCH = 4096
 #: Pieces of a halved word have at most this many characters.
 PIECE = 512
 #: Texts are encoded in batches of about this many characters.
 BATCH = 1 << 20
+#: Words are remembered until they have this many characters in all, with 16 more for each.
+REMEMBERED = 12 << 20
+
+#: The settings of a tokenizer that ignores case and cuts words into runs of letters, single digits and runs of signs.
+CASELESS = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
+#: Words of ASCII signs and Western European letters, and how such a tokenizer cuts them once they are in lower case.
+_WESTERN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+_WESTERN_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+
+
+def byte_letters() -> list[str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it can be seen, else one from U+0100 on."""
+    seen = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = iter(range(0x100, 0x200))
+    return [chr(b if b in seen else next(hidden)) for b in range(256)]
+
+
+class Words(dict):
+    """A number for every word met so far, and behind each number the token ids as 32-bit numbers."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode, self.ids, self.characters = encode, [], 0
+
+    def __missing__(self, word: str) -> int:
+        self.ids.append(self.encode(word))
+        self.characters += len(word) + 16
+        number = self[word] = len(self.ids) - 1
+        return number
 
 
 class Encoder:
-    """A tokenizer read from a ``tokenizers`` JSON file, with another way for long unbroken stretches."""
+    """A tokenizer read from a ``tokenizers`` JSON file, which encodes long texts in halves and known words once."""
 
     def __init__(self, path: str):
         self.path = path
         with open(path, encoding="utf-8") as file:
             self.settings = json.load(file)
         self.tokenizer = Tokenizer.from_str(json.dumps(self.settings | {"truncation": None, "padding": None}))
-        self.numbers = [str(i) for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))]
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no known words."""
+        self.words = Words(self._encode_word if self._splits_at_blanks else self._encode_plainly)
+        self._written: dict[Callable, list] = {}
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text, without added special tokens."""
-        halved = {i for i, t in enumerate(texts) if len(t) >= LONG_STRETCH and self._splits_at_blanks and _LONG.search(t)}
-        plain = self.tokenizer.encode_batch_fast([t for i, t in enumerate(texts) if i not in halved], add_special_tokens=False)
-        rest = iter(plain)
-        return [self._encode_parts(t) if i in halved else next(rest).ids for i, t in enumerate(texts)]
+        return [array("i", self.packed(self.numbers(t))).tolist() for t in texts]
+
+    def numbers(self, text: str) -> list[int]:
+        """The text as numbers of ``words``."""
+        if not self._splits_at_blanks:
+            return [self.words[text]] if text else []
+        if len(text) <= LONG_TEXT:
+            return list(map(self.words.__getitem__, _at_blanks(text)))
+        return self._encode_halves(text)
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        """The text of each list of ids, special tokens included."""
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+    def packed(self, numbers: list[int]) -> bytes:
+        """The token ids of numbered words as 32-bit numbers."""
+        return b"".join(map(self.words.ids.__getitem__, numbers))
+
+    def written(self, numbers: list[int], write: Callable[[Encoder, list[int]], str]) -> str:
+        """The text that ``write`` makes of the token ids of numbered words, one by one; remembered like the words."""
+        known = self._written.setdefault(write, [])
+        known.extend(write(self, array("i", ids).tolist()) for ids in self.words.ids[len(known):])
+        return "".join(map(known.__getitem__, numbers))
+
+    def _encode_halves(self, text: str) -> list[int]:
+        count = 1 << ((len(text) - 1) // LONG_TEXT).bit_length()
+        bounds = [len(text) * i // count for i in range(count + 1)]
+        pieces = [_at_blanks(text[a:b]) for a, b in zip(bounds, bounds[1:])]
+        if any(len(words) == 1 for words in pieces):  # a long stretch without a blank, which has its own halves
+            return list(map(self.words.__getitem__, _at_blanks(text)))
+        runs = [(words, list(map(self.words.__getitem__, words))) for words in pieces]
+        while len(runs) > 1:
+            runs = [self._join_texts(*runs[i], *runs[i + 1]) for i in range(0, len(runs), 2)]
+        return runs[0][1]
+
+    def _join_texts(self, left: list[str], left_numbers: list[int], right: list[str],
+                    right_numbers: list[int]) -> tuple[list[str], list[int]]:
+        width = 1
+        while True:
+            a, b = left[-width:], right[:width]
+            window = (" ".join(a) + " ".join(b)).split(" ")
+            numbers = list(map(self.words.__getitem__, window))
+            if ((len(a) == len(left) or numbers[0] == left_numbers[-width])
+                    and (len(b) == len(right) or numbers[-1] == right_numbers[width - 1])):
+                left[-width:], left_numbers[-width:] = window, numbers
+                left += right[width:]
+                left_numbers += right_numbers[width:]
+                return left, left_numbers
+            width *= 2
+
+    def _encode_plainly(self, text: str) -> bytes:
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
+        """Token ids of what stands between two blanks."""
+        if len(word) >= LONG_STRETCH:
+            return array("i", self._encode_stretch(word)).tobytes()
+        if not self._caseless or "<|" in word or not _WESTERN.fullmatch(word):
+            return self._encode_plainly(word) if word else b""
+        return b"".join(map(self._part, _WESTERN_PARTS.findall(word.lower())))
+
+    @cached_property
+    def _part(self) -> Callable[[str], bytes]:
+        model = self.tokenizer.model
+
+        def encode(part: str) -> bytes:
+            if not part.isascii():
+                part = "".join(map(_LETTERS.__getitem__, part.encode()))
+            return array("i", [token.id for token in model.tokenize(part)]).tobytes()
+
+        return lru_cache(1 << 17)(encode)
+
+    @cached_property
+    def _caseless(self) -> bool:
+        added = all(t["content"].startswith("<|") for t in self.settings["added_tokens"])
+        return added and all(self.settings[k] == v for k, v in CASELESS.items())
+
+    def decoded(self, ids: list[int]) -> str:
+        """The text of some ids, special tokens included."""
+        return self.tokenizer.decode(ids, skip_special_tokens=False)
 
     @cached_property
     def _splits_at_blanks(self) -> bool:
-        """Whether no token of this tokenizer reaches across a blank or depends on what is beyond it."""
-        one, two = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", "a \n a"))
-        return two == one + one and self.settings["model"]["type"] == "BPE" and not self.settings["model"].get("dropout")
+        """Whether words can be encoded and decoded one by one.
+
+        No token may reach across a blank or depend on what is beyond it, and
+        decoding must do no more than put spaces between tokens.
+        """
+        one, two = (self._encode_plainly(t) for t in ("a", "a \n a"))
+        model = self.settings["model"]
+        return two == one + one and model["type"] == "BPE" and not model.get("dropout") and not self.settings["decoder"]
 
     @cached_property
     def _inner(self) -> Tokenizer:
@@ -77,15 +198,6 @@ class Encoder:
         bare = {"normalizer": None, "pre_tokenizer": None, "post_processor": None, "decoder": None, "added_tokens": []}
         return Tokenizer.from_str(json.dumps(self.settings | bare | {"model": model, "truncation": None, "padding": None}))
 
-    def _encode_parts(self, text: str) -> list[int]:
-        """Encode a text that has long unbroken stretches: those in halves, what lies between them as usual."""
-        out, at = [], 0
-        for stretch in _LONG.finditer(text):
-            out += self.tokenizer.encode(text[at:stretch.start()], add_special_tokens=False).ids
-            out += self._encode_stretch(stretch[0])
-            at = stretch.end()
-        return out + self.tokenizer.encode(text[at:], add_special_tokens=False).ids
-
     def _encode_stretch(self, stretch: str) -> list[int]:
         added = {t["content"]: t["id"] for t in self.settings["added_tokens"]}
         parts = re.split(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})", stretch) if added else [stretch]
@@ -128,7 +240,36 @@ class Encoder:
         return text.removesuffix(self._word_end) if ending and self._word_end else text
 
 
-_LONG = re.compile(rf"[^ \n\r\t]{{{LONG_STRETCH},}}")
+_LETTERS = byte_letters()
+
+
+def _at_blanks(text: str) -> list[str]:
+    return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+
+
+def _as_text(_: Encoder, ids: list[int]) -> str:
+    return "".join(f" {i}" for i in ids)
+
+
+def _as_decoded(encoder: Encoder, ids: list[int]) -> str:
+    return " " + encoder.decoded(ids) if ids else ""
+
+
+@lru_cache(2)
+def encoder_of(path: str | None = None) -> Encoder:
+    """The encoder of a file, shared by the tasks that a Python worker runs one after another.
+
+    Without a path it is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    return Encoder(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def token_arrays(encoder: Encoder, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """The token ids of each text as an array of 32-bit numbers; a null text is an empty one."""
+    for text in texts:
+        if encoder.words.characters > REMEMBERED:
+            encoder.forget()
+        yield np.frombuffer(encoder.packed(encoder.numbers(text or "")), np.int32)
 
 
 def encode_documents(docs: DataFrame, tokenizer: str | None = None, doc_id: str = "doc_id", text: str = "text",
@@ -140,26 +281,30 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, doc_id: str
     ``TOKENIZER_DIR`` names there.  Returns ``doc_id``, ``n_tokens``,
     ``ids_sha256`` (of the decimal ids joined by single spaces),
     ``decoded_sha256`` and, ``with_ids``, ``ids``.  A null text is an empty
-    one.  Repeated rows are each encoded; other columns are ignored.
+    one.  Repeated rows are each encoded; other columns are ignored; an empty
+    table gives an empty one.  A text is held in memory whole.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        encoder = encoder_of(tokenizer)
         for batch in batches:
-            texts = [t or "" for t in batch[text].to_pylist()]
-            start = 0
-            while start < len(texts):
-                stop, size = start, 0
-                while stop < len(texts) and size < BATCH:
-                    size += len(texts[stop])
-                    stop += 1
-                ids = encoder.encode(texts[start:stop])
-                lines = (" ".join([encoder.numbers[i] for i in row]) for row in ids)
-                columns = [batch[doc_id][start:stop], pa.array(map(len, ids), pa.int64()), pa.array(map(_sha256, lines)),
-                           pa.array(map(_sha256, encoder.decode(ids)))]
-                if with_ids:
-                    columns.append(pa.array(ids, pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays(columns, names)
-                start = stop
+            rows, start, size = [], 0, 0
+            for number, value in enumerate(batch[text], 1):
+                if encoder.words.characters > REMEMBERED:
+                    encoder.forget()
+                numbers = encoder.numbers(value.as_py() or "")
+                line = encoder.written(numbers, _as_text)[1:]
+                decoded = encoder.written(numbers, _as_decoded)[1:]
+                ids = encoder.packed(numbers) if with_ids else b""
+                rows.append((line.count(" ") + bool(line), _sha256(line), _sha256(decoded), ids))
+                size += len(line)
+                if size >= BATCH or number == len(batch):
+                    counts, ids_sha256, decoded_sha256, ids = zip(*rows)
+                    columns = [batch[doc_id][start:number], pa.array(counts, pa.int64()), pa.array(ids_sha256), pa.array(decoded_sha256)]
+                    if with_ids:
+                        flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
+                        columns.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), flat))
+                    yield pa.RecordBatch.from_arrays(columns, names)
+                    rows, start, size = [], number, 0
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids]
     id_type = docs.schema[doc_id].dataType.simpleString()

@@ -15,6 +15,8 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTES = np.random.default_rng(1).integers(1, 2 ** 64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2 ** 64)
+#: Bytes that are hashed at once: each takes some thirty bytes of memory meanwhile.
+BLOCK = 1 << 16
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -32,11 +34,21 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def words(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and 64-bit hashes of the words in an array of bytes."""
-    edges = np.flatnonzero(np.diff(_SPACE[text].view(np.int8), prepend=1, append=1))
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(_BYTES[text] * _powers(_BASE, len(text)), out=sums[1:])
-    return starts, ends, mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(text) + 1)[starts])
+    edges = np.flatnonzero(np.diff(_SPACE[text].view(np.int8), prepend=np.int8(1), append=np.int8(1)))
+    powers, inverses = _powers(_BASE, BLOCK), _powers(_INVERSE, BLOCK + 1)
+    sums, shifts = np.empty((2, len(edges)), np.uint64)
+    total, local = np.zeros(1, np.uint64), np.zeros(BLOCK + 1, np.uint64)
+    for start in range(0, len(text), BLOCK):
+        part = text[start:start + BLOCK]
+        np.cumsum(_BYTES[part] * powers[:len(part)], out=local[1:len(part) + 1])
+        stop = start + len(part)
+        one, two = np.searchsorted(edges, [start, stop + (stop == len(text))])  # the last word may end with the text
+        at = edges[one:two] - start
+        scale, back = (np.uint64(pow(b, start, 2 ** 64)) for b in (_BASE, _INVERSE))
+        sums[one:two] = total + local[at] * scale
+        shifts[one:two] = inverses[at] * back
+        total += local[len(part):len(part) + 1] * scale
+    return edges[::2], edges[1::2], mixed((sums[1::2] - sums[::2]) * shifts[::2])
 
 
 def over_windows(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
