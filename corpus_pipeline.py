@@ -3,25 +3,34 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame that is
 written as Parquet before the next stage reads it, so a lost executor never
 costs more than the stage at hand.  All stages but the last return the columns
-they were given.
+they were given, whatever their names.  An empty table stays empty.  Documents
+without a text count as empty ones: too short to be clean, they go in the first
+stage.  Of repeated documents one stays.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import corpus_jobs, encoding, mixing, near_duplicates, quality, repeats
 from tidemark.sources.tables import read_table
-from tidemark.sources.workspace import shared_root
+from tidemark.sources.workspace import new_folder
+
+
+def _keeping(docs: DataFrame, added: list[str], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a stage whose operator adds columns, and return those given, also where they have the same names."""
+    aside = {c: f"_own_{c}" for c in docs.columns if c in added}
+    kept = stage(docs.withColumnsRenamed(aside))
+    return kept.select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier finds clean."""
     model = quality.train(docs, corpus_jobs.reviewed_classes(spark, tables_dir))
-    return quality.score(docs, model).where("keep").select(*docs.columns)
+    return _keeping(docs, ["quality", "verdict", "keep"], lambda own: quality.score(own, model).where("keep"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,16 +41,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has; ``n_chars`` follows the text."""
-    cut = repeats.remove_repeats(docs)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    cut = _keeping(docs, ["n_words", "n_removed"], repeats.remove_repeats)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A mix of 60% of all tokens by form, language and source, with each document at most once."""
-    chosen = mixing.mix(corpus_jobs.with_form(docs), ["form", "lang", "source"], corpus_jobs.MIX_WEIGHTS, share=0.6)
-    return chosen.select(*docs.columns)
+    return _keeping(docs, ["form", "epoch"], lambda own: mixing.mix(
+        corpus_jobs.with_form(own), ["form", "lang", "source"], corpus_jobs.MIX_WEIGHTS, share=0.6))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -61,7 +68,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return what the last one gives."""
     docs = read_table(spark, tables_dir, "documents")
-    folder = f"{shared_root(spark)}/tidemark/corpus-{uuid.uuid4().hex}"
+    folder = new_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
