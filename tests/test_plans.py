@@ -34,6 +34,14 @@ def test_compaction_is_reduced_before_the_shuffle_and_stays_in_the_jvm(spark):
     assert "EvalPython" not in text and "InPandas" not in text
 
 
+def test_earliest_changes_are_reduced_before_the_shuffle(spark):
+    f = read_feed(spark, f"{tables('sf0.001')}/flight_changes.parquet")
+    plan = compact_changes(f, keep="earliest")._jdf.queryExecution().executedPlan().toString()
+    # The plan is printed from its end: what comes after the exchange in the text runs before it.
+    before_shuffle = plan[plan.index("Exchange"):]
+    assert "WindowGroupLimit" in before_shuffle and "Partial" in before_shuffle
+
+
 def test_merge_plans_have_no_cartesian_product_or_python(spark):
     f = read_feed(spark, f"{tables('sf0.001')}/flight_changes.parquet")
     c = compact_changes(f)

@@ -30,13 +30,14 @@ _DEFAULTS = {
 
 
 def with_join_keys(df: DataFrame, keys) -> tuple[DataFrame, list[str]]:
-    """Add non-null stand-ins for the key columns: the value with nulls replaced, and a null flag.
+    """Add non-null stand-ins for the key columns.
 
     Plain equality on the stand-ins equals null-safe equality on the keys.
     Because they are real columns, a window or aggregation partitioned by
     them and a join on them share one hash partitioning, so the join needs
-    no second shuffle.  Dates, timestamps, decimals and other types stand in as
-    their text.
+    no second shuffle.  Texts, numbers and booleans stand in as the value with
+    nulls replaced, and a null flag; every other type as a struct around the
+    value, in which two nulls are equal.
     """
     cols = []
     for i, k in enumerate(keys):
@@ -46,7 +47,6 @@ def with_join_keys(df: DataFrame, keys) -> tuple[DataFrame, list[str]]:
             df = df.withColumn(f"_jn{i}", F.col(k).isNull())
             cols += [f"_jk{i}", f"_jn{i}"]
         else:
-            df = df.withColumn(f"_jk{i}", F.coalesce(F.col(k).cast("string"), F.lit("")))
-            df = df.withColumn(f"_jn{i}", F.col(k).isNull())
-            cols += [f"_jk{i}", f"_jn{i}"]
+            df = df.withColumn(f"_jk{i}", F.struct(F.col(k).alias("key")))
+            cols.append(f"_jk{i}")
     return df, cols

@@ -116,6 +116,16 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys=DEFAULT_KEYS, mode
     raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
 
 
+def upsert_effect(target: DataFrame, changes: DataFrame, keys=DEFAULT_KEYS) -> tuple[int, int]:
+    """How many keys an ``upsert`` merge of a ``latest`` change set inserts, and how many it updates."""
+    live = changes.where(F.col(CHANGE_TYPE) != DELETE).select(*keys, COMMIT_VERSION).alias("c")
+    # One row per key: the key is updated if any of its replica rows is older.
+    rows = target.groupBy(*keys).agg(F.min(F.coalesce(LATEST_VERSION, F.lit(-1))).alias("_oldest")).alias("t")
+    row = live.join(rows, key_match("c", "t", keys), "left").agg(
+        F.count(F.when(F.col("_oldest").isNull(), 1)), F.count(F.when(F.col("_oldest") < F.col(COMMIT_VERSION), 1))).first()
+    return int(row[0]), int(row[1])
+
+
 def _modifying_matches(target: DataFrame, changes: DataFrame, keys, how: str) -> DataFrame:
     """Distinct replica rows (with their copy count) joined to the changes that would modify them."""
     cols = target.columns

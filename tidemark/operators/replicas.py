@@ -29,6 +29,17 @@ def sync_position(df: DataFrame, column: str = LATEST_VERSION, default: int = 0)
     return int(high_water_mark(df, column, default).first()[0])
 
 
+def changes_of_recipients(changes: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each recipient's change set, from one ``latest`` change set of the whole feed.
+
+    A key's newest change is also the newest since a recipient's position, or
+    the key has not changed since.  So the feed is compacted once for all
+    recipients, and each takes the changes from its own position on.
+    ``positions`` has one row per recipient.
+    """
+    return changes.join(positions.select(RECIPIENT, "position"), F.col(COMMIT_VERSION) >= F.col("position")).drop("position")
+
+
 def positions(recipients: DataFrame, replica_rows: DataFrame) -> DataFrame:
     """``recipient_id, position`` for every recipient, 0 for an empty or version-less replica."""
     marks = replica_rows.groupBy(RECIPIENT).agg(F.max(LATEST_VERSION).alias("_p"))
@@ -36,6 +47,19 @@ def positions(recipients: DataFrame, replica_rows: DataFrame) -> DataFrame:
                      .select(RECIPIENT, F.coalesce(F.col("_p"), F.lit(0).cast("long")).alias("position"))
 
 
+def repairs(before: DataFrame, after: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
+    """Per recipient, the rows that a repair added, corrected and removed (repeated rows of a key included)."""
+    on = [RECIPIENT, *keys]
+    payload = [c for c in after.columns if c not in on]
+    old = before.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*payload)).alias("_old")).alias("o")
+    both = old.join(after.select(*on, F.struct(*payload).alias("_new")).alias("n"), key_match("o", "n", on), "full_outer")
+    n = F.coalesce("_n", F.lit(0))
+    return both.groupBy(F.coalesce(f"o.{RECIPIENT}", f"n.{RECIPIENT}").alias(RECIPIENT)).agg(
+        F.count(F.when(n == 0, 1)).alias("added"),
+        F.count(F.when((n > 0) & F.col("_new").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new")), 1)).alias("corrected"),
+        F.sum(n - F.when(F.col("_new").isNotNull() & (n > 0), 1).otherwise(0)).alias("removed"))
+
+
 def recipient_lag(recipients: DataFrame, replica_rows: DataFrame, feed: DataFrame) -> DataFrame:
     """How far each replica is behind the feed, in versions and in whole seconds (rounded down)."""
     times = version_times(feed)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.keys import key_match
 from tidemark.functions.order import within_version_order
 from tidemark.operators.changes import feed_to_changes, keep_top_rank, newest_change_per_key
-from tidemark.schemas import (CHANGE_TYPE, COMMIT_VERSION, DEFAULT_KEYS, DELETE, FEED_VERSION, INSERT,
+from tidemark.schemas import (CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, DEFAULT_KEYS, DELETE, FEED_VERSION, INSERT,
                               LATEST_VERSION, UPDATE, payload_columns)
 
 
@@ -37,6 +37,26 @@ def best_per_key_version(changes: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     return keep_top_rank(changes.withColumn("_rn", F.row_number().over(w)), "_rn")
 
 
+def value_history(feed: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
+    """Every row each key has had, with the versions and times between which it held.
+
+    Adds ``valid_from_version``, ``valid_to_version`` (of the key's next change,
+    deletes included; null if there is none), ``valid_from`` and ``valid_to``.
+    The rows with ``valid_from_version <= v`` whose ``valid_to_version`` is null
+    or above v are the table at version v.  A key is first reduced to one change
+    per version, so a busy one has no more rows than there are versions.
+    """
+    keys = list(keys)
+    changes = feed_to_changes(feed)
+    payload = payload_columns(changes.columns, keys)
+    times = changes.groupBy(COMMIT_VERSION).agg(F.min(COMMIT_TIMESTAMP).alias("_time"))
+    steps = best_per_key_version(changes, keys).join(times, COMMIT_VERSION)
+    following = F.lead(F.struct(COMMIT_VERSION, "_time")).over(Window.partitionBy(*keys).orderBy(COMMIT_VERSION))
+    return steps.withColumn("_next", following).where(F.col(CHANGE_TYPE) != DELETE).select(
+        *keys, *payload, F.col(COMMIT_VERSION).alias("valid_from_version"), F.col(f"_next.{COMMIT_VERSION}").alias("valid_to_version"),
+        F.col("_time").alias("valid_from"), F.col("_next._time").alias("valid_to"))
+
+
 def state_history(feed: DataFrame, keys=DEFAULT_KEYS, amount: str = "amount") -> DataFrame:
     """Rows, total amount and largest ``latest_version`` of the table after every version.
 

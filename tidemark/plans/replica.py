@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.changes import compact_changes, stage_changes_view
-from tidemark.operators.merge import MergeConflictError, apply_changes, merge_conflicts
+from tidemark.operators.merge import MergeConflictError, apply_changes, merge_conflicts, upsert_effect
 from tidemark.operators.replicas import sync_position
 from tidemark.schemas import DEFAULT_KEYS, FEED_SCHEMA, FEED_VERSION, REPLICA_SCHEMA, TABLE_SCHEMA
 from tidemark.sources.feed import read_feed
+from tidemark.sources.records import Records
 from tidemark.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -42,17 +44,23 @@ class ReplicaTable:
     folder and the table is repointed (``ALTER TABLE ... SET LOCATION``) only
     after the write succeeded.  A failed write leaves the previous content
     in place, and a plan may read the table it is about to replace.
+
+    Folders that this run wrote and replaced are deleted ``keep_seconds``
+    later, so that readers can finish; the default is a day.  In a workspace
+    that lasts, a stored record names the current folder: ``open`` finds the
+    replica that an earlier session left.
     """
 
-    def __init__(self, ws: Workspace, name: str, schema: T.StructType = REPLICA_SCHEMA, retain: int = 2):
+    def __init__(self, ws: Workspace, name: str, schema: T.StructType = REPLICA_SCHEMA, keep_seconds: float = 86_400):
         self.ws = ws
         self.spark: SparkSession = ws.spark
         self.schema = schema
         self.short_name = name
         self.name = ws.table(name)
         self.location: str | None = None
-        self.retain = max(1, retain)
-        self._history: list[str] = []
+        self.keep_seconds = keep_seconds
+        self._replaced: list[tuple[float, str]] = []
+        self._records = Records(self.spark, f"{ws.root}/tables/{name}/_current") if ws.lasting else None
 
     def _new_location(self) -> str:
         return self.ws.path(f"tables/{self.short_name}/{uuid.uuid4().hex[:12]}")
@@ -70,8 +78,22 @@ class ReplicaTable:
         else:
             path = location
         self.spark.sql(f"CREATE TABLE {self.name} ({_ddl(self.schema)}) USING parquet LOCATION '{path}'")
+        self._remember(path)
+        return self
+
+    def _remember(self, path: str) -> None:
         self.location = path
-        self._history = [path]
+        if self._records:
+            self._records.add({"folder": path.removeprefix(f"{self.ws.root}/")})
+
+    def open(self) -> "ReplicaTable":
+        """Open the replica that an earlier run left in a lasting workspace, or create it empty."""
+        record = self._records.latest() if self._records else None
+        if record is None:
+            return self.create()
+        self.location = f"{self.ws.root}/{record['folder']}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")  # it may name an older folder; the files stay
+        self.spark.sql(f"CREATE TABLE {self.name} ({_ddl(self.schema)}) USING parquet LOCATION '{self.location}'")
         return self
 
     def read(self) -> DataFrame:
@@ -79,20 +101,17 @@ class ReplicaTable:
         return self.spark.read.table(self.name)
 
     def replace(self, content: DataFrame) -> None:
-        """Write ``content`` to a new folder, then repoint the table to it.
-
-        The newest ``retain`` folders are kept (the current one and, by
-        default, the previous one for readers still scanning it); older
-        folders written by this run are deleted.
-        """
+        """Write ``content`` to a new folder, then repoint the table to it."""
         path = self._new_location()
         content.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {self.name}")
-        self.location = path
-        self._history.append(path)
-        while len(self._history) > self.retain:
-            self.ws.remove(self._history.pop(0))
+        self._replaced.append((time.monotonic(), self.location))
+        self._remember(path)
+        while self._replaced and self._replaced[0][0] + self.keep_seconds < time.monotonic():
+            _, old = self._replaced.pop(0)
+            if self.ws.made(old):
+                self.ws.remove(old)
 
     def drop(self) -> None:
         """Drop the table and delete the folders this run wrote for it."""
@@ -157,6 +176,8 @@ class SyncResult:
     changes: int
     strategy: str
     outcome: str = "ok"
+    inserted: int | None = None
+    updated: int | None = None
 
 
 def _stage(ws: Workspace, changes: DataFrame, view: str | None) -> DataFrame:
@@ -177,10 +198,11 @@ def feed_top_version(spark: SparkSession, feed_path: str, schema: T.StructType =
 def incremental_sync(replica: ReplicaTable, feed_path: str, keys=DEFAULT_KEYS, mode: str = "upsert",
                      keep: str = "latest", upto_version: int | None = None,
                      feed_schema: T.StructType = FEED_SCHEMA, view: str | None = "staged_changes",
-                     max_broadcast_bytes: int | None = None) -> SyncResult:
+                     max_broadcast_bytes: int | None = None, from_version: int = 0,
+                     count_effect: bool = False) -> SyncResult:
     """Bring a versioned replica up to date from its own position.
 
-    1. position p = the replica's largest non-null ``latest_version`` (0 if none);
+    1. position p = the replica's largest non-null ``latest_version`` (0 if none), at least ``from_version``;
     2. fix the upper bound: ``upto_version`` or the feed's highest version;
     3. read the feed from p, inclusive (a partition filter on a feed folder);
     4. compact it with the keep rule and stage the change set once;
@@ -191,10 +213,13 @@ def incremental_sync(replica: ReplicaTable, feed_path: str, keys=DEFAULT_KEYS, m
     broadcast into the merge only when its measured size is within
     ``max_broadcast_bytes`` (default: the session's broadcast threshold).  A ``guarded`` merge that would
     modify a replica row twice raises ``MergeConflictError`` and writes nothing.
+
+    ``count_effect`` also counts the keys that an ``upsert`` merge inserts and
+    updates, with one more join of the staged changes.
     """
     spark = replica.spark
     current = replica.read()
-    before = sync_position(current)
+    before = max(sync_position(current), from_version)
     upto = upto_version if upto_version is not None else feed_top_version(spark, feed_path, feed_schema)
     if upto is None or upto < before:
         return SyncResult(before, upto, before, 0, "none")
@@ -210,11 +235,12 @@ def incremental_sync(replica: ReplicaTable, feed_path: str, keys=DEFAULT_KEYS, m
     else:
         limit = broadcast_limit(spark) if max_broadcast_bytes is None else max_broadcast_bytes
         strategy = choose_strategy(size, limit)
+    effect = upsert_effect(current, staged, keys) if count_effect else (None, None)
     replica.replace(apply_changes(current, staged, keys, mode, strategy))
     after = sync_position(replica.read())
     log.info("synced %s: position %s -> %s through version %s (%s changes, %s)",
              replica.name, before, after, upto, n_changes, strategy)
-    return SyncResult(before, upto, after, n_changes, strategy)
+    return SyncResult(before, upto, after, n_changes, strategy, "ok", *effect)
 
 
 def export_table(snapshot: DataFrame, feed: DataFrame, dest: str) -> tuple[str, str]:

@@ -44,7 +44,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, name: str, root: str | None = None, run: str | None = None):
         self.spark = spark
-        self._lasting = run is not None
+        self.lasting = run is not None
         run = run or uuid.uuid4().hex[:12]
         self.name = f"{name}-{run}"
         self.root = f"{(root or shared_root(spark)).rstrip('/')}/tidemark/{self.name}"
@@ -56,7 +56,7 @@ class Workspace:
     def path(self, name: str) -> str:
         """A folder under the workspace's root; recorded as made by this run unless it was there before."""
         p = f"{self.root}/{name}"
-        if not self._lasting or not self.exists(p):
+        if not self.lasting or not self.exists(p):
             self._made.add(p)
         return p
 
@@ -77,9 +77,13 @@ class Workspace:
         writer.saveAsTable(self.table(name))
         return self.table(name)
 
+    def made(self, path: str) -> bool:
+        """Whether this run made a folder, or one that holds it."""
+        return any(path == p or path.startswith(f"{p}/") for p in self._made)
+
     def remove(self, path: str) -> bool:
-        """Delete a folder this workspace made; anything else is refused."""
-        if path not in self._made:
+        """Delete a folder this workspace made, or what lies in one; anything else is refused."""
+        if not self.made(path):
             raise ValueError(f"refusing to delete {path!r}: not created by this run")
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()

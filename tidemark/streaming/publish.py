@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 DEFAULT_TRIGGER = "30 seconds"
 
 
-def _replace_version(rows: DataFrame, path: str, version: int) -> None:
+def replace_version(rows: DataFrame, path: str, version: int) -> None:
     """Write one version's folder anew, so that a version without rows leaves none behind."""
     rows.drop(FEED_VERSION).write.mode("overwrite").parquet(f"{path}/{FEED_VERSION}={version}")
 
@@ -87,12 +87,15 @@ class Publisher:
         feed = rows.select(*self.schema.fieldNames(), F.lit(INSERT).alias(FEED_CHANGE_TYPE), FEED_VERSION, FEED_TIMESTAMP)
         # The two writes are independent jobs; Spark runs them side by side.
         with ThreadPoolExecutor(max_workers=2) as pool:
-            for done in [pool.submit(_replace_version, table, self.table_path, version),
-                         pool.submit(_replace_version, feed, self.feed_path, version)]:
+            for done in [pool.submit(replace_version, table, self.table_path, version),
+                         pool.submit(replace_version, feed, self.feed_path, version)]:
                 done.result()
         rows.unpersist()
-        self.last_version = version
-        log.info("published version %s", version)
+        self._count_batch(batch_id)
+
+    def _count_batch(self, batch_id: int) -> None:
+        self.last_version = batch_id + 1
+        log.info("published version %s", self.last_version)
         if self._first_batch is None:
             self._first_batch = batch_id
         self._written += 1
