@@ -102,11 +102,11 @@ def test_broadcast_limit_follows_the_session(spark):
     assert choose_strategy(10, broadcast_limit(spark)) == "broadcast"
 
 
-def test_replica_keeps_only_recent_folders(spark):
+def test_replica_deletes_old_folders_once_their_time_is_over(spark):
     import os
 
     ws = Workspace(spark, "retention")
-    table = ReplicaTable(ws, "r", REPLICA_SCHEMA).create()
+    table = ReplicaTable(ws, "r", REPLICA_SCHEMA, keep_seconds=0).create()
     first = table.location
     for n in range(3):
         table.replace(spark.createDataFrame([("X", n, n)], REPLICA_SCHEMA))
