@@ -72,7 +72,7 @@ def key(row):
 
 
 @needs_files
-@pytest.mark.parametrize("part", [50, 12 << 20])
+@pytest.mark.parametrize("part", [50, 6 << 20])
 def test_odd_texts(spark, monkeypatch, part):
     monkeypatch.setattr(alignment, "PART", part)
     texts = [None, "", " ", "a", "The cat  sat.\nIt \n\n slept\t\there ", "\n", "naïve café, 漢字かな 🙂", "a▁b", "<s> <0x0A> <unk> <|endoftext|>",

@@ -8,7 +8,7 @@ jumped over while they are equal.  Where they differ, the tokens up to the next
 common end are walked one by one, which gives the shift for the next jump.
 
 A word is cut in the same way wherever it stands, so each part of a corpus
-aligns its different words once, as one long text.  How often two ids are
+aligns its different words once, many of them as one long text.  How often two ids are
 linked in the whole corpus is then counted by Spark and sent back to the parts
 that have such a link.
 """
@@ -18,10 +18,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +33,10 @@ from tokenizers import Tokenizer
 from tidemark.llm.encoding import byte_letters
 from tidemark.sources.workspace import new_folder
 
-#: Bytes of text whose words are aligned together.
-PART = 12 << 20
+#: Characters of text whose links are counted together, and words that are aligned together.
+PART, TOGETHER = 6 << 20, 1 << 15
+#: Words are remembered until they have this many characters in all, with 16 more for each.
+REMEMBERED = 8 << 20
 #: A blank between two characters that are not white space: no token of either vocabulary reaches across it from the left.
 _SINGLE_BLANK = re.compile(r"(?<=\S)(?=[ \n]\S)")
 _UNEVEN = re.compile(r"\s\s|[^\S \n]|^\s|\s\Z")
@@ -84,6 +85,7 @@ class Pair:
         self.bytes_a = [special.get(i) or bytes(map(letters.__getitem__, self.a.id_to_token(i))) for i in range(self.a.get_vocab_size())]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.sizes_a, self.sizes_b = (np.fromiter(map(len, spelled), np.int64) for spelled in (self.bytes_a, self.bytes_b))
         self.blank = self.b.piece_to_id("▁")
         #: Whether no piece goes on after a blank or holds a line break, so that words can be cut one by one.
         self.by_word = not any("▁" in p.lstrip("▁") or "\n" in p for p in pieces)
@@ -102,11 +104,22 @@ class Pair:
         # The model puts a blank before each text.  A line break never joins it, so that blank is dropped again.
         b = [ids if word[0] == " " else ids[1:] if ids[:1] == [self.blank] else []
              for word, ids in zip(words, self.b.encode([w[1:] if w[0] == " " else w for w in words], num_threads=1))]
-        for i, word in enumerate(words):
-            if not (word.encode() == b"".join(map(self.bytes_a.__getitem__, a[i])) == b"".join(map(self.bytes_b.__getitem__, b[i]))):
-                a[i], b[i] = [], []
+        if not self._spell(words, a, b):
+            for i, word in enumerate(words):
+                if not self._spell([word], a[i:i + 1], b[i:i + 1]):
+                    a[i], b[i] = [], []
         return a, b
 
+    def _spell(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> bool:
+        """Whether the tokens of each word give back its bytes in both vocabularies."""
+        ends = np.cumsum([len(w) if w.isascii() else len(w.encode()) for w in words])
+        for tokens, sizes, spelled in ((a, self.sizes_a, self.bytes_a), (b, self.sizes_b, self.bytes_b)):
+            flat = list(chain.from_iterable(tokens))
+            own = np.cumsum(np.r_[0, sizes[flat]] if flat else [0])[np.cumsum([*map(len, tokens)])]
+            if (own != ends).any() or b"".join(map(spelled.__getitem__, flat)) != "".join(words).encode():
+                return False
+        return True
+
 
 @lru_cache(1)
 def _pair(path_a: str | None, path_b: str | None) -> Pair:
@@ -114,60 +127,75 @@ def _pair(path_a: str | None, path_b: str | None) -> Pair:
                 path_b or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
-def _flat(tokens: list[list[int]], spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """All ids in a row, the number of the first id of each word, and the byte at which each id ends."""
-    ids = np.fromiter(chain.from_iterable(tokens), np.int64)
-    sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
-    return ids, np.cumsum([0, *map(len, tokens)]), np.cumsum(sizes[ids]).tolist()
-
-
-class AlignedWords:
-    """The groups and links of many words, found in one go."""
+class AlignedWords(dict):
+    """Numbers for words, with the groups and links of each; words that are met again need not be aligned again."""
 
-    def __init__(self, pair: Pair, words: list[str]):
-        a, b = pair.encode(words)
-        ids_a, self.first_a, ends_a = _flat(a, pair.bytes_a)
-        ids_b, self.first_b, ends_b = _flat(b, pair.bytes_b)
-        last_a, last_b, link_a, link_b = align(ends_a, ends_b)
-        self.links = ids_a[np.array(link_a, np.int64)] << 32 | ids_b[np.array(link_b, np.int64)]
-        self.first_link = np.searchsorted(np.array(link_a, np.int64), self.first_a)
-        self.first_group = np.searchsorted(np.array(last_a, np.int64), self.first_a)
-        text_a, text_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
+    def __init__(self, pair: Pair):
+        super().__init__()
+        self.pair, self.new, self.characters = pair, [], 0
+        #: Each word's groups as ``a1,a2|b1;a3|b2,b3;``: empty for words that have no tokens.
+        self.groups: list[str] = []
+        #: For each word: tokens in a and in b, groups and links.
+        self.counts = np.empty((0, 4), np.int64)
+        self.links = np.empty(0, np.int64)
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self.characters += len(word) + 16
+        number = self[word] = len(self)
+        return number
+
+    def align_new(self) -> None:
+        """Align the words met since the last time, many in one go."""
+        counts, links = [self.counts], [self.links]
+        for start in range(0, len(self.new), TOGETHER):
+            own = self._align(self.new[start:start + TOGETHER])
+            counts.append(own[0])
+            links.append(own[1])
+        self.new = []
+        self.counts, self.links = np.concatenate(counts), np.concatenate(links)
+
+    def _align(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, firsts, ends = [], [], []
+        for tokens, sizes in zip(self.pair.encode(words), (self.pair.sizes_a, self.pair.sizes_b)):
+            ids.append(np.fromiter(chain.from_iterable(tokens), np.int64))
+            firsts.append(np.cumsum([0, *map(len, tokens)]))
+            ends.append(np.cumsum(sizes[ids[-1]]).tolist())
+        last_a, last_b, link_a, link_b = align(*ends)
+        text_a, text_b = (list(map(str, i.tolist())) for i in ids)
         groups, i, j = [], 0, 0
         for p, q in zip(last_a, last_b):
             groups.append(f"{text_a[p]}|{text_b[q]};" if p == i and q == j else f"{','.join(text_a[i:p + 1])}|{','.join(text_b[j:q + 1])};")
             i, j = p + 1, q + 1
-        bounds = self.first_group.tolist()
-        #: Each word's groups as ``a1,a2|b1;a3|b2,b3;``: empty for words that have no tokens.
-        self.groups = ["".join(groups[x:y]) for x, y in zip(bounds, bounds[1:])]
+        link_a, link_b = np.array(link_a, np.int64), np.array(link_b, np.int64)
+        bounds = [*firsts, np.searchsorted(np.array(last_a, np.int64), firsts[0]), np.searchsorted(link_a, firsts[0])]
+        of_word = bounds[2].tolist()
+        self.groups += ["".join(groups[x:y]) for x, y in zip(of_word, of_word[1:])]
+        return np.stack([np.diff(b) for b in bounds], 1), ids[0][link_a] << 32 | ids[1][link_b]
 
 
 PART_COLUMNS = ("part string, docs array<long>, groups array<string>, n_words array<int>, counts array<array<int>>, "
                 "words binary, link_ends binary, links binary, ids array<long>, times array<long>")
 
 
-def _part(name: str, docs: list[int | None], texts: list[str], pair: Pair, digest: bool) -> pa.RecordBatch:
+def _part(name: str, docs: list[int | None], texts: list[str], known: AlignedWords, digest: bool) -> pa.RecordBatch:
     """One part: its documents as numbers of words, its words as numbers of links, and how often it has each link."""
-    number = defaultdict(count().__next__)
-    numbers = [np.fromiter(map(number.__getitem__, pair.words(t) if t else []), np.int32) for t in texts]
-    aligned = AlignedWords(pair, list(number)) if number else None
+    numbers = [np.fromiter(map(known.__getitem__, known.pair.words(t) if t else []), np.int64) for t in texts]
+    known.align_new()
     groups, counts = [], []
     for i, own in enumerate(numbers):
-        parts = list(map(aligned.groups.__getitem__, own.tolist())) if len(own) else []
+        parts = list(map(known.groups.__getitem__, own.tolist()))
         if not all(parts):
             parts, numbers[i] = [], own[:0]
         line = "".join(parts)[:-1]
         groups.append(hashlib.sha256(line.encode()).hexdigest() if digest and line else line)
-        counts.append([int(np.diff(first)[numbers[i]].sum()) if parts else 0 for first in
-                       ((aligned.first_a, aligned.first_b, aligned.first_group, aligned.first_link) if parts else [()] * 4)])
-    words = np.concatenate([np.empty(0, np.int32), *numbers])
-    if aligned:
-        uses = np.repeat(np.bincount(words, minlength=len(number)), np.diff(aligned.first_link))
-        ids, links = np.unique(aligned.links, return_inverse=True)
-        times = np.bincount(links, uses, len(ids)).astype(np.int64)
-        link_ends = aligned.first_link[1:]
-    else:
-        ids = times = links = link_ends = np.empty(0, np.int64)
+        counts.append(known.counts[numbers[i]].sum(0).tolist())
+    used, words, uses = np.unique(np.concatenate(numbers), return_inverse=True, return_counts=True)
+    sizes = known.counts[:, 3]
+    size, link_ends = sizes[used], np.cumsum(sizes[used])
+    links = known.links[np.repeat((np.cumsum(sizes) - sizes)[used] - link_ends + size, size) + np.arange(size.sum())]
+    ids, links = np.unique(links, return_inverse=True)
+    times = np.bincount(links, np.repeat(uses, size), len(ids)).astype(np.int64)
     row = [name, docs, groups, list(map(len, numbers)), counts, words.astype("<i4").tobytes(), link_ends.astype("<i4").tobytes(),
            links.astype("<i4").tobytes(), ids, times]
     types = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.list_(pa.int32())),
@@ -177,14 +205,16 @@ def _part(name: str, docs: list[int | None], texts: list[str], pair: Pair, diges
 
 def _parts(docs: DataFrame, new_pair: Callable[[], Pair], digest: bool) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, task, made = new_pair(), TaskContext.get().partitionId(), 0
+        known, task, made = AlignedWords(new_pair()), TaskContext.get().partitionId(), 0
         for batch in batches:
             start, size, texts = 0, 0, []
             for stop, value in enumerate(batch["text"], 1):
                 texts.append(value.as_py() or "")
                 size += len(texts[-1])
                 if size >= PART or stop == len(batch):
-                    yield _part(f"{task}-{made}", batch["doc"][start:stop].to_pylist(), texts, pair, digest)
+                    yield _part(f"{task}-{made}", batch["doc"][start:stop].to_pylist(), texts, known, digest)
+                    if known.characters > REMEMBERED:
+                        known = AlignedWords(known.pair)
                     start, size, texts, made = stop, 0, [], made + 1
 
     return docs.mapInArrow(run, PART_COLUMNS)
