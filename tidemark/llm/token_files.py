@@ -43,18 +43,19 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     rules = [np.empty((0, 2), np.uint32)]
     while len(symbols) > FREQUENT:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        # Most rare pairs are told apart by counting hashes, so that only the others need sorting.
+        # Pairs are weighed by counting hashes; only those chosen need sorting and exact counts.
         hashes = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int32)
-        at = np.flatnonzero(np.bincount(hashes, minlength=1 << 20)[hashes] >= FREQUENT)
-        _, group, count = np.unique(pairs[at], return_inverse=True, return_counts=True)
+        count = np.bincount(hashes, minlength=1 << 20)[hashes]
         # Ties go by the hash of the pair, and in a run of one id to every other place.
         weights = np.zeros(len(symbols) + 1, np.int64)
-        weights[at + 1] = np.where(count[group] >= FREQUENT, count[group] << 21 | hashes[at].astype(np.int64) << 1 | at & 1, 0)
+        weights[1:-1] = np.where(count >= FREQUENT, count << 21 | hashes.astype(np.int64) << 1 | np.arange(len(pairs)) & 1, 0)
         here = weights[1:-1]
         chosen = np.flatnonzero((here > weights[:-2]) & (here >= weights[2:]))
+        new, name, count = np.unique(pairs[chosen], return_inverse=True, return_counts=True)
+        often = count >= FREQUENT
+        chosen, name, new = chosen[often[name]], (np.cumsum(often) - 1)[name[often[name]]], new[often]
         if len(chosen) < LEAST_GAIN * len(symbols):
             break
-        new, name = np.unique(pairs[chosen], return_inverse=True)
         rules.append(np.stack([new >> np.uint64(32), new & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
         symbols[chosen] = following + name
         symbols = np.delete(symbols, chosen + 1)
@@ -134,6 +135,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int, tokenizer: str | None
             if size >= SHARD_IDS:
                 yield _shard(part.as_py(), start, documents, held)
                 documents, held, start, size = [], [], start + size, 0
+        encoder.close()
         if held:
             yield _shard(part.as_py(), start, documents, held)
 
