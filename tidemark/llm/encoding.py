@@ -89,6 +89,10 @@ class Encoder:
         self.words = Words(self._encode_word if self._splits_at_blanks else self._encode_plainly)
         self._written: dict[Callable, list] = {}
 
+    def close(self) -> None:
+        """Free all memory; a Python worker goes on to other tasks, which need it."""
+        self.__dict__.clear()
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text, without added special tokens."""
         return [array("i", self.packed(self.numbers(t))).tolist() for t in texts]
@@ -255,12 +259,8 @@ def _as_decoded(encoder: Encoder, ids: list[int]) -> str:
     return " " + encoder.decoded(ids) if ids else ""
 
 
-@lru_cache(2)
 def encoder_of(path: str | None = None) -> Encoder:
-    """The encoder of a file, shared by the tasks that a Python worker runs one after another.
-
-    Without a path it is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
-    """
+    """The encoder of a file, by default ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names."""
     return Encoder(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
@@ -305,6 +305,7 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, doc_id: str
                         columns.append(pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), flat))
                     yield pa.RecordBatch.from_arrays(columns, names)
                     rows, start, size = [], number, 0
+        encoder.close()
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids]
     id_type = docs.schema[doc_id].dataType.simpleString()

@@ -53,12 +53,13 @@ class QualityModel:
     insults: list[str]
 
 
-def learn_insults(reviewed: DataFrame, toxic_share: float, most: int = 500) -> list[str]:
-    """Words typical of the ``_text`` of documents with a toxic ``_review``; the ``most`` frequent, if there are more.
+def learn_insults(reviewed: DataFrame, toxic_share: float) -> list[str]:
+    """Words typical of the ``_text`` of documents with a toxic ``_review``.
 
     A word counts once for each word that it follows, so that copies of one
     document count as one.  It must follow three words in toxic documents, and
-    be 30 times as frequent there as elsewhere.
+    be 30 times as frequent there as elsewhere.  There are no more than the
+    given documents, a bounded sample, can have.
     """
     words = F.split(F.lower(F.coalesce("_text", F.lit(""))), NO_LETTERS)
     pairs = reviewed.select((F.col("_review") == TOXIC).alias("toxic"), words.alias("words")).select(
@@ -67,7 +68,7 @@ def learn_insults(reviewed: DataFrame, toxic_share: float, most: int = 500) -> l
     seen = (pairs.where("pair.word != ''").groupBy("pair.word", "pair.before").agg(F.max(toxic).alias("toxic"), F.max(other).alias("other"))
                  .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
     typical = F.col("toxic") * (1 - toxic_share) >= 30 * toxic_share * (F.col("other") + 0.5)
-    return [r.word for r in seen.where((F.col("toxic") >= 3) & typical).orderBy(F.desc("toxic"), "word").limit(most).collect()]
+    return [r.word for r in seen.where((F.col("toxic") >= 3) & typical).select("word").collect()]
 
 
 def votes(text: str, words: list[str], insulting: frozenset[str]) -> list[int]:
