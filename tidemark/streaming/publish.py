@@ -7,6 +7,9 @@ are appended to the published table and recorded in the feed as ``insert``
 changes stamped with the batch's own timestamp.  Both writes replace the
 version's partition, so a batch replayed after a failure leaves table and
 feed unchanged, and the checkpoint makes a restart skip ingested files.
+
+Spark's CSV reader skips blank lines, also ahead of the header: a file must not
+begin with one.
 """
 
 from __future__ import annotations
