@@ -92,6 +92,26 @@ def test_guarded_merge_fails_on_several_modifying_changes(spark):
         apply_changes(target, c, mode="guarded").collect()
 
 
+def test_guarded_merge_of_several_changes_to_a_key(spark):
+    target = replica(spark, [("A", 1, 5), ("A", 1, 5), ("A", 2, 9), ("B", 3, None), ("C", 4, 1), (None, 5, 1)])
+    # A: only version 7 is newer than two of the rows.  D: not in the replica, so all but the delete are added.
+    c = feed_to_changes(feed(spark, [
+        ("A", 10, "update_postimage", 7), ("A", 11, "update_postimage", 5), ("A", 12, "insert", 8),
+        ("B", 13, "delete", 9), ("C", 14, "insert", 3), ("C", 15, "delete", 2),
+        ("D", 16, "insert", 2), ("D", 16, "insert", 2), ("D", 17, "update_postimage", 3), ("D", 18, "delete", 4),
+        (None, 19, "insert", 2), (None, 20, "update_postimage", 3), (None, 21, "delete", 4)]))
+    assert rows(apply_changes(target, c, mode="guarded")) == rows(replica(spark, [
+        ("A", 10, 7), ("A", 10, 7), ("A", 2, 9), ("B", 3, None),
+        ("D", 16, 2), ("D", 16, 2), ("D", 17, 3), (None, 5, 1), (None, 19, 2), (None, 20, 3)]))
+
+
+@pytest.mark.parametrize("start", [[], AT_V1, [(None, 1, 1), ("A", 1, None), ("D", 9, 3), ("D", 9, 3)]])
+def test_guarded_merge_with_one_change_for_each_key_needs_no_second_join(spark, start):
+    c = compact_changes(feed(spark, GOLDEN))
+    once = apply_changes(replica(spark, start), c, mode="guarded", one_per_key=True)
+    assert rows(once) == rows(apply_changes(replica(spark, start), c, mode="guarded"))
+
+
 def test_delete_upsert_and_append_by_key(spark):
     target = replica(spark, [("A", 1, 1), ("A", 1, 1), ("B", 2, 1), (None, 3, 1)])
     c = changes(spark, [("A", 9, "delete", 2), ("B", 7, "update_postimage", 2), ("C", 8, "insert", 2),

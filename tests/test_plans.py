@@ -51,3 +51,11 @@ def test_merge_plans_have_no_cartesian_product_or_python(spark):
             text = formatted(apply_changes(t, c, mode=mode, strategy=strategy))
             assert "CartesianProduct" not in text and "NestedLoopJoin" not in text and "EvalPython" not in text
     assert "BroadcastHashJoin" in formatted(apply_changes(t, c, strategy="broadcast"))
+
+
+def test_guarded_merge_compacts_the_feed_once_and_joins_the_replica_once(spark):
+    f = read_feed(spark, f"{tables('sf0.001')}/flight_changes.parquet")
+    t = spark.read.parquet(f"{tables('sf0.001')}/replica_rows.parquet").drop("recipient_id")
+    merged = apply_changes(t, compact_changes(f), mode="guarded", one_per_key=True)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2 and plan.count("Join") == 1

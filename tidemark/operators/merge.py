@@ -37,7 +37,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import key_match, with_join_keys
@@ -71,17 +71,18 @@ def _older(mode: str) -> Column:
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, keys=DEFAULT_KEYS, mode: str = "upsert",
-                  strategy: str = "shuffle") -> DataFrame:
+                  strategy: str = "shuffle", one_per_key: bool = False) -> DataFrame:
     """Merge a change set into a versioned replica and return the new replica.
 
     For ``upsert`` and ``unguarded`` the change set must hold at most one row
     per key (a ``latest`` change set).  ``guarded`` accepts several rows per
-    key and raises at run time if a replica row would be modified twice.
+    key and raises at run time if a replica row would be modified twice; for
+    a change set that is known to have ``one_per_key`` it joins only once.
     """
     keys = list(keys)
     payload = payload_columns(target.columns, keys)
     if mode == "guarded":
-        return _apply_guarded(target, changes, keys, payload)
+        return _apply_guarded(target, changes, keys, payload, one_per_key)
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     t, jk = with_join_keys(target, keys)
@@ -126,15 +127,6 @@ def upsert_effect(target: DataFrame, changes: DataFrame, keys=DEFAULT_KEYS) -> t
     return int(row[0]), int(row[1])
 
 
-def _modifying_matches(target: DataFrame, changes: DataFrame, keys, how: str) -> DataFrame:
-    """Distinct replica rows (with their copy count) joined to the changes that would modify them."""
-    cols = target.columns
-    distinct_rows = target.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    mods = changes.where(F.col(CHANGE_TYPE).isin(UPDATE, DELETE)).withColumn("_c", F.lit(True))
-    return distinct_rows.alias("t").join(
-        mods.alias("c"), key_match("t", "c", keys, null_safe=False) & _older("guarded"), how)
-
-
 def merge_conflicts(target: DataFrame, changes: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     """Replica rows that two or more changes would modify under the guarded rule.
 
@@ -143,7 +135,8 @@ def merge_conflicts(target: DataFrame, changes: DataFrame, keys=DEFAULT_KEYS) ->
     """
     keys = list(keys)
     cols = target.columns
-    j = _modifying_matches(target, changes, keys, "inner")
+    distinct_rows = target.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    j = distinct_rows.alias("t").join(changes.alias("c"), key_match("t", "c", keys, null_safe=False) & _older("guarded"))
     per_row = j.groupBy(*[F.col(f"t.{c}").alias(c) for c in cols], F.col("t._copies").alias("_copies")).agg(
         F.count(F.lit(1)).alias("modifying_changes"))
     hits = per_row.where(F.col("modifying_changes") >= 2)
@@ -151,28 +144,35 @@ def merge_conflicts(target: DataFrame, changes: DataFrame, keys=DEFAULT_KEYS) ->
                .select(*cols, "modifying_changes")
 
 
-def _apply_guarded(target: DataFrame, changes: DataFrame, keys, payload) -> DataFrame:
-    cols = target.columns
-    j = _modifying_matches(target, changes, keys, "left")
-    change_fields = F.struct(*[F.col(f"c.{p}").alias(p) for p in payload],
-                             F.col(f"c.{CHANGE_TYPE}").alias(CHANGE_TYPE),
-                             F.col(f"c.{COMMIT_VERSION}").alias(COMMIT_VERSION))
-    per_row = j.groupBy(*[F.col(f"t.{c}").alias(c) for c in cols], F.col("t._copies").alias("_copies")).agg(
-        F.count(F.col("c._c")).alias("_n"),
-        F.first(F.when(F.col("c._c").isNotNull(), change_fields), ignorenulls=True).alias("_chg"),
-    )
+def _apply_guarded(target: DataFrame, changes: DataFrame, keys, payload, one_per_key: bool) -> DataFrame:
+    """One full outer join of the replica with one change for each key.
+
+    Of several changes to a key, the newest update or delete is joined.  It
+    carries the version of the next one, which shows whether that would modify
+    the row too.  The others can only add rows, and do so if no row has their key.
+    """
+    second = F.lit(None).cast("long")
+    others = None
+    if not one_per_key:
+        version = F.when(F.col(CHANGE_TYPE).isin(UPDATE, DELETE), F.col(COMMIT_VERSION))
+        newest = Window.partitionBy(*keys).orderBy(version.desc_nulls_last())
+        ordered = changes.select("*", F.row_number().over(newest).alias("_order"), F.lead(version).over(newest).alias("_second"))
+        others = ordered.where((F.col("_order") > 1) & (F.col(CHANGE_TYPE) != DELETE)).alias("c").join(
+            target.select(*keys).alias("t"), key_match("c", "t", keys, null_safe=False), "left_anti")
+        changes, second = ordered.where(F.col("_order") == 1), F.col("_second")
+    t = target.withColumn("_t", F.lit(True)).alias("t")
+    c = changes.select(*keys, *payload, CHANGE_TYPE, COMMIT_VERSION, second.alias("_second")).alias("c")
+    has_t = F.col("t._t").isNotNull()
+    modifies = F.coalesce(_older("guarded"), F.lit(False))
     conflict = F.raise_error(F.lit("guarded merge: a replica row would be modified by several changes"))
-    n = F.when(F.col("_n") > 1, conflict.cast("long")).otherwise(F.col("_n"))
-    applies = n == 1
-    kept = per_row.where(~(applies & (F.col(f"_chg.{CHANGE_TYPE}") == DELETE)))
-    out = [F.col(k) for k in keys]
-    out += [F.when(applies, F.col(f"_chg.{p}")).otherwise(F.col(p)).alias(p) for p in payload]
-    out.append(F.when(applies, F.col(f"_chg.{COMMIT_VERSION}")).otherwise(F.col(LATEST_VERSION)).alias(LATEST_VERSION))
-    expanded = kept.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))) \
-                   .select(*out).select(*cols)
-    fresh = changes.where(F.col(CHANGE_TYPE) != DELETE).alias("c").join(
-        target.select(*keys).alias("t"), key_match("c", "t", keys, null_safe=False), "left_anti")
-    return expanded.unionByName(as_replica_rows(fresh, keys, payload))
+    applies = F.when(modifies & (F.col("c._second") > F.col(f"t.{LATEST_VERSION}")), conflict.cast("boolean")).otherwise(modifies)
+    is_delete = F.col(f"c.{CHANGE_TYPE}") == DELETE
+    from_change = ~has_t | applies
+    out = [F.when(has_t, F.col(f"t.{k}")).otherwise(F.col(f"c.{k}")).alias(k) for k in keys]
+    out += [F.when(from_change, F.col(f"c.{p}")).otherwise(F.col(f"t.{p}")).alias(p) for p in payload]
+    out.append(F.when(from_change, F.col(f"c.{COMMIT_VERSION}")).otherwise(F.col(f"t.{LATEST_VERSION}")).alias(LATEST_VERSION))
+    merged = t.join(c, key_match("t", "c", keys, null_safe=False), "full_outer").where(~(from_change & is_delete)).select(*out)
+    return merged if others is None else merged.unionByName(as_replica_rows(others, keys, payload))
 
 
 def delete_by_key(target: DataFrame, changes: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:

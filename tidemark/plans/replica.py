@@ -228,15 +228,16 @@ def incremental_sync(replica: ReplicaTable, feed_path: str, keys=DEFAULT_KEYS, m
     n_changes, size = measure(staged)
     if n_changes == 0:
         return SyncResult(before, upto, before, 0, "none")
+    one_per_key = keep != "earliest"
     if mode == "guarded":
-        if merge_conflicts(current, staged, keys).limit(1).count() > 0:
+        if not one_per_key and merge_conflicts(current, staged, keys).limit(1).count() > 0:
             raise MergeConflictError(f"guarded merge into {replica.name}: a row would be modified twice")
         strategy = "shuffle"
     else:
         limit = broadcast_limit(spark) if max_broadcast_bytes is None else max_broadcast_bytes
         strategy = choose_strategy(size, limit)
     effect = upsert_effect(current, staged, keys) if count_effect else (None, None)
-    replica.replace(apply_changes(current, staged, keys, mode, strategy))
+    replica.replace(apply_changes(current, staged, keys, mode, strategy, one_per_key))
     after = sync_position(replica.read())
     log.info("synced %s: position %s -> %s through version %s (%s changes, %s)",
              replica.name, before, after, upto, n_changes, strategy)

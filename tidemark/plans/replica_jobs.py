@@ -42,7 +42,7 @@ def merge_upsert(spark: SparkSession, tables_dir: str, recipient_id: int = 102)
 def merge_guarded(spark: SparkSession, tables_dir: str, recipient_id: int = 102) -> DataFrame:
     """The whole feed's change set merged with the guarded three-clause rule."""
     return mg.apply_changes(_replica_of(spark, tables_dir, recipient_id),
-                            _whole_feed_change_set(spark, tables_dir), mode="guarded")
+                            _whole_feed_change_set(spark, tables_dir), mode="guarded", one_per_key=True)
 
 
 def merge_unguarded(spark: SparkSession, tables_dir: str, recipient_id: int = 102) -> DataFrame:
