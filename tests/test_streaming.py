@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from builders import rows
 from tidemark.operators.state import table_state
 from tidemark.plans.replica import ReplicaTable, incremental_sync
@@ -80,6 +81,38 @@ def test_streaming_sync_equals_batch_sync(spark, tmp_path):
     assert rows(streamed.read()) == rows(batch.read())
 
 
+def test_a_backlog_is_applied_in_version_order_and_resumed_after_a_failure(spark, monkeypatch):
+    from builders import feed as build_feed
+    from tidemark.sources.feed import write_feed
+
+    ws = Workspace(spark, "backlog-test")
+    path = ws.path("feed")
+    write_feed(build_feed(spark, [
+        ("a", 1, "insert", 1), ("b", 1, "insert", 2), ("a", 2, "update_postimage", 3), ("c", 1, "insert", 5),
+        ("c", 1, "delete", 6), ("b", 1, "delete", 7)]), path)
+    replica = ReplicaTable(ws, "followed", REPLICA_SCHEMA).create()
+    written, replace = [], ReplicaTable.replace
+
+    def failing_once(table, content):
+        if len(written) == 2:
+            written.append("failure")
+            raise OSError("made up for the test")
+        replace(table, content)
+        written.append(rows(table.read()))
+
+    monkeypatch.setattr(ReplicaTable, "replace", failing_once)
+    with pytest.raises(Exception, match="made up for the test"):
+        streaming_sync(replica, path, ws.path("backlog-checkpoint"), versions_at_once=2)
+    streaming_sync(replica, path, ws.path("backlog-checkpoint"), versions_at_once=2)
+    assert written[:3] == [[("a", 1, 1), ("b", 1, 2)], [("a", 2, 3), ("b", 1, 2), ("c", 1, 5)], "failure"]
+    assert written[-1] == rows(replica.read()) == [("a", 2, 3)]
+    # A version that comes later is applied by the next run.
+    write_feed(build_feed(spark, [("d", 4, "insert", 8)]), path)
+    streaming_sync(replica, path, ws.path("backlog-checkpoint"), versions_at_once=2)
+    assert rows(replica.read()) == [("a", 2, 3), ("d", 4, 8)]
+    assert not spark.sql(f"SHOW TABLES IN `{ws.database}` LIKE 'staged_changes*'").where("NOT isTemporary").count()
+
+
 def test_replaying_a_batch_leaves_table_and_feed_unchanged(spark, tmp_path):
     from pyspark.sql import functions as F
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,13 +182,23 @@ class SyncResult:
     updated: int | None = None
 
 
-def _stage(ws: Workspace, changes: DataFrame, view: str | None) -> DataFrame:
-    """Write the change set once as a staging table of the run and read it back (and name it for SQL)."""
-    name = ws.save_table(changes, f"staged_changes_{uuid.uuid4().hex[:12]}")
+@contextmanager
+def _staged(ws: Workspace, changes: DataFrame, view: str | None) -> Iterator[DataFrame]:
+    """Write the change set once as a staging table of the run and read it back.
+
+    With a ``view`` it stays, under that name for SQL; else it is deleted after use.
+    """
+    short = f"staged_changes_{uuid.uuid4().hex[:12]}"
+    name = ws.save_table(changes, short)
     staged = ws.spark.read.table(name)
     if view:
-        stage_changes_view(staged, view)
-    return staged
+        yield stage_changes_view(staged, view)
+        return
+    try:
+        yield staged
+    finally:
+        ws.spark.sql(f"DROP TABLE {name}")
+        ws.remove(f"{ws.root}/saved/{short}")
 
 
 def feed_top_version(spark: SparkSession, feed_path: str, schema: T.StructType = FEED_SCHEMA) -> int | None:
@@ -224,26 +236,45 @@ def incremental_sync(replica: ReplicaTable, feed_path: str, keys=DEFAULT_KEYS, m
     if upto is None or upto < before:
         return SyncResult(before, upto, before, 0, "none")
     feed = read_feed(spark, feed_path, before, upto, feed_schema)
-    staged = _stage(replica.ws, compact_changes(feed, keys, keep), view)
-    n_changes, size = measure(staged)
-    if n_changes == 0:
-        return SyncResult(before, upto, before, 0, "none")
-    one_per_key = keep != "earliest"
-    if mode == "guarded":
-        if not one_per_key and merge_conflicts(current, staged, keys).limit(1).count() > 0:
-            raise MergeConflictError(f"guarded merge into {replica.name}: a row would be modified twice")
-        strategy = "shuffle"
-    else:
-        limit = broadcast_limit(spark) if max_broadcast_bytes is None else max_broadcast_bytes
-        strategy = choose_strategy(size, limit)
-    effect = upsert_effect(current, staged, keys) if count_effect else (None, None)
-    replica.replace(apply_changes(current, staged, keys, mode, strategy, one_per_key))
+    with _staged(replica.ws, compact_changes(feed, keys, keep), view) as staged:
+        n_changes, size = measure(staged)
+        if n_changes == 0:
+            return SyncResult(before, upto, before, 0, "none")
+        one_per_key = keep != "earliest"
+        if mode == "guarded":
+            if not one_per_key and merge_conflicts(current, staged, keys).limit(1).count() > 0:
+                raise MergeConflictError(f"guarded merge into {replica.name}: a row would be modified twice")
+            strategy = "shuffle"
+        else:
+            limit = broadcast_limit(spark) if max_broadcast_bytes is None else max_broadcast_bytes
+            strategy = choose_strategy(size, limit)
+        effect = upsert_effect(current, staged, keys) if count_effect else (None, None)
+        replica.replace(apply_changes(current, staged, keys, mode, strategy, one_per_key))
     after = sync_position(replica.read())
     log.info("synced %s: position %s -> %s through version %s (%s changes, %s)",
              replica.name, before, after, upto, n_changes, strategy)
     return SyncResult(before, upto, after, n_changes, strategy, "ok", *effect)
 
 
+def catch_up(replica: ReplicaTable, feed_path: str, keys=DEFAULT_KEYS, from_version: int = 0, versions_at_once: int = 1000,
+             feed_schema: T.StructType = FEED_SCHEMA) -> int:
+    """Apply everything a feed has beyond the replica's position, a number of whole versions at a time, oldest first.
+
+    However long the backlog, one merge handles no more than
+    ``versions_at_once`` versions.  A run that was stopped goes on from the
+    replica's position.  Versions after it that only deleted rows are then applied
+    again, so a deleted row can be back until the last merge.  Returns the version to go on from.
+    """
+    start = max(sync_position(replica.read()), from_version)
+    top = feed_top_version(replica.spark, feed_path, feed_schema)
+    while top is not None and start <= top:
+        versions = read_feed(replica.spark, feed_path, start, top, feed_schema).select(FEED_VERSION).distinct()
+        upto = versions.orderBy(FEED_VERSION).limit(versions_at_once).agg(F.max(FEED_VERSION)).first()[0]
+        incremental_sync(replica, feed_path, keys, upto_version=upto, from_version=start, feed_schema=feed_schema, view=None)
+        start = upto + 1
+    return start
+
+
 def export_table(snapshot: DataFrame, feed: DataFrame, dest: str) -> tuple[str, str]:
     """Make a table readable by recipients: ``dest/snapshot`` and ``dest/changes`` (by version).
 

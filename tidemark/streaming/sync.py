@@ -1,49 +1,37 @@
-"""Keeping a replica current by reading the change feed as a stream.
-
-The feed folder (partitioned by commit version) is read with Structured
-Streaming from the replica's position.  Each micro-batch holds whole
-versions, because every version's partition is committed at once by the
-feed writer.  Each batch is compacted with the newest-change rule and merged
-with the default (version-guarded, null-safe) rules, and the replica is
-rewritten after every batch.  The checkpoint keeps committed batches from
-being applied again after a restart; a replayed uncommitted batch is
-harmless because the guarded merge is repeatable.
+"""Keeping a replica current for as long as a change feed grows.
+
+Structured Streaming watches the feed folder (partitioned by commit version).
+New files are only the signal: one version can have several files, and files
+are not listed in the order of versions.  So each micro-batch brings the replica
+from its own position to the feed's highest version, whole versions at a time and
+oldest first.  That position is kept in the replica itself.  A batch that was
+stopped half way, or is run again after a restart, therefore goes on correctly.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tidemark.operators.changes import compact_changes
-from tidemark.operators.merge import apply_changes
-from tidemark.operators.replicas import sync_position
-from tidemark.plans.replica import ReplicaTable, broadcast_limit, choose_strategy, measure
+from tidemark.plans.replica import ReplicaTable, catch_up
 from tidemark.schemas import DEFAULT_KEYS, FEED_SCHEMA
-from tidemark.sources.feed import change_feed_scan
 
 
 def streaming_sync(replica: ReplicaTable, feed_path: str, checkpoint: str, keys=DEFAULT_KEYS,
                    schema: T.StructType = FEED_SCHEMA, available_now: bool = True,
-                   trigger: str = "30 seconds"):
-    """Run the streaming sync; with ``available_now`` it stops once every version is applied."""
-    spark = replica.spark
-    start = sync_position(replica.read())
-    stream = change_feed_scan(spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(feed_path), start)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        path = replica.ws.path(f"staging/stream-{batch_id}-{uuid.uuid4().hex[:8]}")
-        compact_changes(batch.select(*schema.fieldNames()), keys, "latest").write.parquet(path)
-        staged = spark.read.parquet(path)
-        n_changes, size = measure(staged)
-        if n_changes:
-            strategy = choose_strategy(size, broadcast_limit(spark))
-            replica.replace(apply_changes(replica.read(), staged, keys, "upsert", strategy))
-        replica.ws.remove(path)
-
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+                   trigger: str = "30 seconds", versions_at_once: int = 1000):
+    """Run the streaming sync; with ``available_now`` it stops once every version is applied.
+
+    A backlog of more than ``versions_at_once`` versions is merged in several steps.
+    """
+    stream = replica.spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(feed_path)
+    next_version = 0
+
+    def follow(_: DataFrame, batch_id: int) -> None:
+        nonlocal next_version
+        next_version = catch_up(replica, feed_path, keys, next_version, versions_at_once, schema)
+
+    writer = stream.writeStream.foreachBatch(follow).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     query = writer.start()
     if available_now:
@@ -51,5 +39,3 @@ def streaming_sync(replica: ReplicaTable, feed_path: str, checkpoint: str, keys=
         if query.exception() is not None:
             raise query.exception()
     return query
-
-
