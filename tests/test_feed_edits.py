@@ -14,8 +14,8 @@ from tidemark.operators.feed_edits import rebased, visible_part, withdrawal
 from tidemark.operators.replicas import repairs
 from tidemark.operators.state import table_state, value_history
 from tidemark.plans.published import PublishedFeed, export_snapshot, read_exported
-from tidemark.plans.replica import ReplicaTable, full_refresh
-from tidemark.schemas import TABLE_SCHEMA
+from tidemark.plans.replica import ReplicaTable, catch_up, create_table, export_table, full_refresh, read_snapshot
+from tidemark.schemas import REPLICA_SCHEMA, TABLE_SCHEMA
 from tidemark.sources.feed import read_feed
 from tidemark.sources.workspace import Workspace
 
@@ -101,3 +101,16 @@ def test_repairs_are_counted(spark):
     before = of(replica(spark, [("A", 1, 1), ("A", 1, 1), ("B", 2, 1), ("C", 3, 1), (None, 4, 1)]), 7)
     after = of(replica(spark, [("A", 1, 1), ("B", 9, 1), ("D", 5, 1), (None, 4, 1)]), 7)
     assert [r.asDict() for r in repairs(before, after).collect()] == [{"recipient_id": 7, "added": 1, "corrected": 1, "removed": 2}]
+
+
+def test_an_exported_table_refreshes_a_plain_replica_and_feeds_a_versioned_one(spark):
+    ws = Workspace(spark, "export-test")
+    table = spark.createDataFrame([("A", 10), ("B", 25), ("D", 45), ("D", 45), (None, None)], TABLE_SCHEMA)
+    snapshot, changes = export_table(table, feed(spark, GOLDEN), ws.path("share"))
+    plain = create_table(ws, "plain")
+    for _ in range(2):
+        refreshed = full_refresh(plain, read_snapshot(spark, snapshot))
+        assert rows(refreshed) == [("A", 10), ("B", 25), ("D", 45), ("D", 45), (None, None)]
+    versioned = create_table(ws, "versioned", REPLICA_SCHEMA)
+    assert catch_up(versioned, changes, versions_at_once=2) == 6
+    assert rows(versioned.read()) == [("A", 10, 1), ("B", 25, 2), ("D", 45, 4)]
