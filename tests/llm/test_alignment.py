@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from conftest import tables
 
@@ -83,6 +84,18 @@ def test_odd_texts(spark, monkeypatch, part):
     assert align_tokens(docs.where("false")).collect() == []
 
 
+@needs_files
+def test_each_part_is_read_on_its_own(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(alignment, "PART", 50)
+    monkeypatch.setattr(alignment, "new_folder", lambda *_: str(tmp_path / "parts"))
+    docs = spark.createDataFrame([(i, "word " * 20) for i in range(9)], "doc_id long, text string").repartition(1)
+    aligned = align_tokens(docs)
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "parts").glob("*.parquet")]
+    assert [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)] == [1] * 9
+    assert "collect_list" not in aligned._jdf.queryExecution().toString()
+    assert sorted(r.doc_id for r in aligned.collect()) == list(range(9))
+
+
 @needs_files
 def test_documents_of_a_table(spark):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{tables('odd')}/documents.parquet").where("length(text) < 900").collect()]

@@ -236,38 +236,37 @@ def align_tokens(docs: DataFrame, path_a: str | None = None, path_b: str | None
     byte for byte, have no groups and zeros.  Repeated rows each count; other
     columns are ignored; an empty table gives an empty one.  A text is held in
     memory whole.  The encoded texts are kept in the shared folder.
+
+    A part is one row of some megabytes.  Each is stored as a row group of its
+    own and weighed on its own, so that a task never holds more than one of them at once.
     """
     path = new_folder(docs.sparkSession, "alignment")
     rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
-    _parts(rows, lambda: _pair(path_a, path_b), digest).write.parquet(path)
-    parts = docs.sparkSession.read.parquet(path)
+    _parts(rows, lambda: _pair(path_a, path_b), digest).write.option("parquet.block.row.count.limit", 1).parquet(path)
 
-    found = parts.select("part", F.posexplode(F.arrays_zip("ids", "times")).alias("at", "link")).select("part", "at", "link.*")
+    found = docs.sparkSession.read.parquet(path).select("part", F.posexplode(F.arrays_zip("ids", "times")).alias("at", "link")).select("part", "at", "link.*")
     totals = found.groupBy("ids").agg(F.sum("times").alias("total"))
     id_b = F.col("ids").bitwiseAND(0xFFFFFFFF)
     highest = totals.groupBy(id_b.alias("id_b")).agg(F.max("total").alias("highest"))
     totals = totals.withColumn("id_b", id_b).join(highest, "id_b").select("ids", "total", (F.col("total") == F.col("highest")).alias("best"))
-    answers = (found.select("part", "at", "ids").join(totals, "ids").groupBy("part")
-                    .agg(F.collect_list(F.struct("at", "total", "best")).alias("answers")))
-    known = parts.drop("ids", "times").join(answers, "part", "left")
-    return known.mapInArrow(_weighed, "doc_id long, groups string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long")
-
-
-def _weighed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents of each part with the corpus-wide counts of their links."""
-    for batch in batches:
-        for i in range(len(batch)):
-            answers = batch["answers"][i].values
-            total, best = np.zeros((2, len(answers) if answers else 0), np.int64)
-            if answers:
-                at = answers.field("at").to_numpy()
-                total[at], best[at] = answers.field("total").to_numpy(), answers.field("best").to_numpy(zero_copy_only=False)
-            words, ends, links = (np.frombuffer(batch[c][i].as_buffer(), "<i4") for c in ("words", "link_ends", "links"))
-            limits = np.cumsum([0, *batch["n_words"][i].values.to_pylist()])
-            sums = []
-            for value in (best, total):
-                per_word = np.diff(np.cumsum(np.r_[0, value[links]])[np.r_[0, ends]])
-                sums.append(np.diff(np.cumsum(np.r_[0, per_word[words]])[limits]))
-            counts = np.array(batch["counts"][i].as_py(), np.int64).reshape(-1, 4)
-            yield pa.RecordBatch.from_arrays([batch["docs"][i].values, batch["groups"][i].values, *map(pa.array, counts.T.copy()), *map(pa.array, sums)],
-                                             ["doc_id", "groups", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"])
+    answers = found.select("part", "at", "ids").join(totals, "ids").select("part", "at", "total", "best")
+    parts = docs.sparkSession.read.parquet(path).drop("ids", "times")
+    return parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        _weighed, "doc_id long, groups string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long")
+
+
+def _weighed(part: pa.Table, answers: pa.Table) -> pa.Table:
+    """The documents of one part with the corpus-wide counts of their links."""
+    total, best = np.zeros((2, len(answers)), np.int64)
+    at = answers["at"].to_numpy()
+    total[at], best[at] = answers["total"].to_numpy(), answers["best"].to_numpy()
+    row = {c: part[c].chunk(0)[0] for c in part.column_names}
+    words, ends, links = (np.frombuffer(row[c].as_buffer(), "<i4") for c in ("words", "link_ends", "links"))
+    limits = np.cumsum([0, *row["n_words"].values.to_pylist()])
+    sums = []
+    for value in (best, total):
+        per_word = np.diff(np.cumsum(np.r_[0, value[links]])[np.r_[0, ends]])
+        sums.append(np.diff(np.cumsum(np.r_[0, per_word[words]])[limits]))
+    counts = np.array(row["counts"].as_py(), np.int64).reshape(-1, 4)
+    return pa.Table.from_arrays([row["docs"].values, row["groups"].values, *map(pa.array, counts.T.copy()), *map(pa.array, sums)],
+                                ["doc_id", "groups", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"])
