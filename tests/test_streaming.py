@@ -53,6 +53,15 @@ def test_one_file_per_version_in_modification_time_order(spark, tmp_path):
     assert feed_rows(pub) == EXPECTED
 
 
+def test_versions_are_written_without_caching_their_rows(spark, tmp_path, monkeypatch):
+    drop(str(tmp_path / "in"))
+    pub = Publisher(Workspace(spark, "uncached-test"), str(tmp_path / "in"))
+    cached = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *_: cached.append(df) or df)
+    pub.publish_available()
+    assert feed_rows(pub) == EXPECTED and not cached
+
+
 def test_restart_part_way_ends_as_if_it_never_stopped(spark, tmp_path):
     drop(str(tmp_path / "in"))
     ws = Workspace(spark, "restart-test")
