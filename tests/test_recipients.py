@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -103,3 +104,23 @@ def test_sync_preview_predicts_the_synced_replica(spark):
     p = preview[104]
     synced = rj.sync_recipient(spark, path, 104).count()
     assert p["inserts"] + p["updates"] + p["unchanged"] == synced
+
+
+def test_no_task_gets_all_rows_of_a_recipient(spark, monkeypatch):
+    """The small table of positions is sent to the rows, also where Spark does not know how small it is."""
+    from pyspark.sql import DataFrameWriter
+    from tidemark.plans.maintenance_jobs import sync_after_cleanup
+
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans.append(sync_after_cleanup(spark, tables("sf0.001"))._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) > 3 and not re.search("CartesianProduct|SortMergeJoin .*LeftSemi", "\n".join(plans))

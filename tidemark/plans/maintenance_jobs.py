@@ -95,7 +95,7 @@ def sync_after_cleanup(spark: SparkSession, tables_dir: str, first_version: int
     rows = read_table(spark, tables_dir, "replica_rows")
     at = rp.positions(read_table(spark, tables_dir, "recipients").where("active"), rows)
     snapshot, version = read_exported(spark, ws.path("export"))
-    restarted = snapshot.withColumn(LATEST_VERSION, F.lit(version).cast("long")).join(at, F.col("position") < first_version)
+    restarted = snapshot.withColumn(LATEST_VERSION, F.lit(version).cast("long")).join(F.broadcast(at), F.col("position") < first_version)
     synced, _ = sync_together(ws, at.where(F.col("position") >= first_version), rows, feed.path)
     columns = [F.col(c) for c in ("origin", "amount", LATEST_VERSION)]
     return (restarted.select(rp.RECIPIENT, F.lit(True).alias("restarted"), *columns)
