@@ -11,6 +11,7 @@ from tidemark.plans.replica import ReplicaTable, incremental_sync
 from tidemark.schemas import REPLICA_SCHEMA
 from tidemark.sources.workspace import Workspace
 from tidemark.streaming.publish import Publisher
+from tidemark.streaming.publish_upserts import UpsertPublisher
 from tidemark.streaming.sync import streaming_sync
 
 # Made-up landed files: (name, content, modification time in seconds).
@@ -138,6 +139,34 @@ def test_replaying_a_batch_leaves_table_and_feed_unchanged(spark, tmp_path):
     assert feed_rows(pub) == before_feed and rows(pub.read_table()) == before_table
 
 
+def test_a_table_with_one_row_per_key_is_not_written_anew_for_each_file(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr("tidemark.streaming.publish_upserts.VERSIONS_A_COPY", 3, raising=False)
+    # Made-up files, one a second: the amounts of two towns and of an origin without a name.
+    for second, lines in enumerate(["a,1\nb,1\nb,2", "a,1\n,5", "b,3", "", ",6\nc,1", "a,2\nc,1", "b,\n,6", "b,4"]):
+        path = tmp_path / f"{second}.csv"
+        path.write_text(f"origin,amount\n{lines}")
+        os.utime(path, (1_700_000_000 + second, 1_700_000_000 + second))
+    pub = UpsertPublisher(Workspace(spark, "upsert-test"), str(tmp_path))
+    pub.publish_available(stop_after_batches=4)
+    pub.publish_available()
+    before, after = "update_preimage", "update_postimage"
+    expected = rows(spark.createDataFrame([
+        ("a", 1, "insert", 1), ("b", 2, "insert", 1), (None, 5, "insert", 2), ("b", 2, before, 3), ("b", 3, after, 3),
+        (None, 5, before, 5), (None, 6, after, 5), ("c", 1, "insert", 5), ("a", 1, before, 6), ("a", 2, after, 6),
+        ("b", 3, before, 7), ("b", None, after, 7), ("b", None, before, 8), ("b", 4, after, 8)], "o string, a long, t string, v long"))
+    assert feed_rows(pub) == expected
+    table = rows(spark.createDataFrame([("a", 2), ("b", 4), ("c", 1), (None, 6)], "o string, a long"))
+    assert rows(pub.read_table()) == table
+    copies = [p for p in os.listdir(pub.table_path.removeprefix("file:")) if p[0] not in "._"]
+    assert len(copies) == 2
+    # The file of version 6, whose batch also wrote a copy, is taken again.
+    batch = spark.read.schema(pub.schema).option("header", True).csv(str(tmp_path / "5.csv"))
+    pub._write_batch(batch.withColumn("_commit_timestamp", F.current_timestamp()), 5)
+    assert feed_rows(pub) == expected and rows(pub.read_table()) == table
+
+
 def test_rewriting_a_version_replaces_it(spark, tmp_path):
     from builders import feed as build_feed
     from tidemark.sources.feed import read_feed, write_feed
