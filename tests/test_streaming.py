@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from builders import rows
@@ -196,6 +197,14 @@ def test_plain_append_sink_and_create_table(spark, tmp_path):
     assert rows(fresh.read()) == [("x", 1)]
 
 
+def test_each_trigger_takes_all_files_that_have_landed(spark, tmp_path):
+    drop(str(tmp_path / "in"))
+    pub = Publisher(Workspace(spark, "interval-test"), str(tmp_path / "in"))
+    begun = time.monotonic()
+    pub.publish_every(600, lambda: pub.last_version == len(FILES))
+    assert feed_rows(pub) == EXPECTED and time.monotonic() - begun < 600
+
+
 def test_publish_reports_batches_written(spark, tmp_path):
     drop(str(tmp_path / "in"))
     pub = Publisher(Workspace(spark, "count-test"), str(tmp_path / "in"))
