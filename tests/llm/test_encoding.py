@@ -62,3 +62,11 @@ def test_digests_of_odd_rows(spark):
         assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
     assert encode_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_what_is_written_for_words_counts_as_remembered():
+    encoder = Encoder(PATH)
+    numbers = encoder.numbers("some known words")
+    before = encoder.words.characters
+    text = encoder.written(numbers, lambda _, ids: f" {ids}")
+    assert encoder.words.characters - before >= len(text) > 0

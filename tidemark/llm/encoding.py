@@ -36,7 +36,7 @@ LONG_STRETCH = 4096
 PIECE = 512
 #: Texts are encoded in batches of about this many characters.
 BATCH = 1 << 20
-#: Words are remembered until they have this many characters in all, with 16 more for each.
+#: Words and what is written for them are remembered until they have this many characters in all, with 16 more for each.
 REMEMBERED = 12 << 20
 
 #: The settings of a tokenizer that ignores case and cuts words into runs of letters, single digits and runs of signs.
@@ -92,6 +92,7 @@ class Encoder:
     def close(self) -> None:
         """Free all memory; a Python worker goes on to other tasks, which need it."""
         self.__dict__.clear()
+        pa.default_memory_pool().release_unused()
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text, without added special tokens."""
@@ -112,7 +113,9 @@ class Encoder:
     def written(self, numbers: list[int], write: Callable[[Encoder, list[int]], str]) -> str:
         """The text that ``write`` makes of the token ids of numbered words, one by one; remembered like the words."""
         known = self._written.setdefault(write, [])
-        known.extend(write(self, array("i", ids).tolist()) for ids in self.words.ids[len(known):])
+        for ids in self.words.ids[len(known):]:
+            known.append(write(self, array("i", ids).tolist()))
+            self.words.characters += len(known[-1]) + 16
         return "".join(map(known.__getitem__, numbers))
 
     def _encode_halves(self, text: str) -> list[int]:
