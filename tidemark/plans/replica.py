@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.changes import compact_changes, stage_changes_view
-from tidemark.operators.merge import MergeConflictError, apply_changes, merge_conflicts, upsert_effect
+from tidemark.operators.merge import MergeConflictError, apply_changes, merge_conflicts, upsert_changes_nothing, upsert_effect
 from tidemark.operators.replicas import sync_position
 from tidemark.schemas import DEFAULT_KEYS, FEED_SCHEMA, FEED_VERSION, REPLICA_SCHEMA, TABLE_SCHEMA
 from tidemark.sources.feed import read_feed
@@ -221,7 +221,8 @@ def incremental_sync(replica: ReplicaTable, feed_path: str, keys=DEFAULT_KEYS, m
     5. merge with the merge mode and write the new replica, then repoint.
 
     With the defaults (``latest``, ``upsert``) the replica ends equal to the
-    source and a second run changes nothing.  The staged change set is
+    source and a second run changes nothing: when it has only the version of
+    the replica's position to apply again, it does not write the replica anew.  The staged change set is
     broadcast into the merge only when its measured size is within
     ``max_broadcast_bytes`` (default: the session's broadcast threshold).  A ``guarded`` merge that would
     modify a replica row twice raises ``MergeConflictError`` and writes nothing.
@@ -248,6 +249,8 @@ def incremental_sync(replica: ReplicaTable, feed_path: str, keys=DEFAULT_KEYS, m
         else:
             limit = broadcast_limit(spark) if max_broadcast_bytes is None else max_broadcast_bytes
             strategy = choose_strategy(size, limit)
+        if mode == "upsert" and one_per_key and upto == before and upsert_changes_nothing(current, staged, keys):
+            return SyncResult(before, upto, before, n_changes, strategy, "ok", *((0, 0) if count_effect else (None, None)))
         effect = upsert_effect(current, staged, keys) if count_effect else (None, None)
         replica.replace(apply_changes(current, staged, keys, mode, strategy, one_per_key))
     after = sync_position(replica.read())
