@@ -127,16 +127,6 @@ def upsert_effect(target: DataFrame, changes: DataFrame, keys=DEFAULT_KEYS) -> t
     return int(row[0]), int(row[1])
 
 
-def upsert_changes_nothing(target: DataFrame, changes: DataFrame, keys=DEFAULT_KEYS) -> bool:
-    """Whether an ``upsert`` merge would leave every row as it is; replica rows without a change are not moved for a small change set."""
-    keys = list(keys)
-    pairs = target.alias("t").join(changes.alias("c"), key_match("t", "c", keys))
-    if not pairs.where(F.col(f"t.{LATEST_VERSION}").isNull() | (F.col(f"t.{LATEST_VERSION}") < F.col(f"c.{COMMIT_VERSION}"))).isEmpty():
-        return False
-    held = pairs.select(*[f"t.{k}" for k in keys]).alias("held")
-    return changes.where(F.col(CHANGE_TYPE) != DELETE).alias("c").join(held, key_match("c", "held", keys), "left_anti").isEmpty()
-
-
 def merge_conflicts(target: DataFrame, changes: DataFrame, keys=DEFAULT_KEYS) -> DataFrame:
     """Replica rows that two or more changes would modify under the guarded rule.
 
