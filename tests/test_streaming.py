@@ -11,7 +11,7 @@ from tidemark.operators.state import table_state
 from tidemark.plans.replica import ReplicaTable, incremental_sync
 from tidemark.schemas import REPLICA_SCHEMA
 from tidemark.sources.workspace import Workspace
-from tidemark.streaming.publish import Publisher
+from tidemark.streaming.publish import CHECKPOINT_WRITER, Publisher
 from tidemark.streaming.publish_upserts import UpsertPublisher
 from tidemark.streaming.sync import streaming_sync
 
@@ -55,6 +55,24 @@ def test_one_file_per_version_in_modification_time_order(spark, tmp_path):
     assert feed_rows(pub) == EXPECTED
 
 
+def test_small_versions_cost_few_files(spark, tmp_path, monkeypatch):
+    drop(str(tmp_path / "in"))
+    pub = Publisher(Workspace(spark, "few-files-test", root=str(tmp_path / "out")), str(tmp_path / "in"))
+    writers, write = [], pub._write_batch
+
+    def recording(batch, batch_id):
+        writers.append(batch.sparkSession.conf.get(CHECKPOINT_WRITER, None))
+        write(batch, batch_id)
+
+    monkeypatch.setattr(pub, "_write_batch", recording)
+    pub.publish_available()
+    assert [w.rsplit(".", 1)[-1] for w in writers] == ["FileSystemBasedCheckpointFileManager"] * len(FILES)
+    assert not spark.conf.get(CHECKPOINT_WRITER, None)
+    versions = [*(tmp_path / "out").rglob("_commit_version=*")]
+    assert len(versions) == 2 * len(FILES)
+    assert not [f for v in versions for f in v.iterdir() if "_SUCCESS" in f.name]
+
+
 def test_versions_are_written_without_caching_their_rows(spark, tmp_path, monkeypatch):
     drop(str(tmp_path / "in"))
     pub = Publisher(Workspace(spark, "uncached-test"), str(tmp_path / "in"))
