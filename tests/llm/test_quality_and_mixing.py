@@ -67,6 +67,19 @@ def test_classifier_on_documents_it_has_not_seen(spark):
     assert quality.score(empty, quality.train(empty)).collect() == []
 
 
+def test_sampled_texts_are_examined_by_one_python_worker(spark, monkeypatch):
+    plans, fit = [], quality.LogisticRegression.fit
+
+    def recording(self, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return fit(self, rows)
+
+    monkeypatch.setattr(quality.LogisticRegression, "fit", recording)
+    docs = spark.createDataFrame([(i, "the river is slow. " * (i % 5 + 1) + "%$& " * (i % 3 * 9)) for i in range(60)], "doc_id long, text string")
+    quality.train(docs)
+    assert [p.count("EvalPython") for p in plans] == [1]
+
+
 def test_shortages_go_to_siblings_first():
     tokens = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000, ("b", "z"): 0}
     got = leaf_budgets(tokens, {("a",): 1.0, ("b",): 1.0}, 400, epochs=2)

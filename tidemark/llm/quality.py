@@ -22,6 +22,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CLASSES = ("clean", "junk", "toxic")
 CLEAN, JUNK, TOXIC, ABSTAIN = 0, 1, 2, 3
@@ -160,10 +161,10 @@ def train(docs: DataFrame, reviews: DataFrame | None = None, text: str = "text",
     def cast_votes(texts: pd.Series) -> pd.Series:
         return pd.Series([votes(t or "", (t or "").lower().split() or [""], insulting) for t in texts])
 
-    @F.udf(VectorUDT())
-    def hashed(text: str | None) -> SparseVector:
-        terms = examine(text, insulting, features)[1]
-        return SparseVector(features, terms, np.ones(len(terms)))
+    @F.udf(T.StructType([T.StructField("votes", T.ArrayType(T.IntegerType())), T.StructField("features", VectorUDT())]))
+    def examined(text: str | None) -> tuple[list[int], SparseVector]:
+        cast, terms = examine(text, insulting, features)
+        return cast, SparseVector(features, terms, np.ones(len(terms)))
 
     cast = docs.select("_id", cast_votes("_text").alias("_votes")).join(reviews, "_id", "left")
     seen = cast.groupBy(F.concat("_votes", F.array(review)).alias("_all")).count().collect()  # a few thousand at most
@@ -177,7 +178,9 @@ def train(docs: DataFrame, reviews: DataFrame | None = None, text: str = "text",
         sample = reviewed
     else:
         sample = docs.where(chosen(int(counts.sum()))).withColumn("_review", F.lit(None).cast("int"))
-    rows = (sample.select(hashed("_text").alias("_features"), F.concat(cast_votes("_text"), F.array(review)).alias("_all"))
+    # One function for both columns, exploded as in ``score``: each further call in a task has a Python worker of its own, which stays in memory.
+    rows = (sample.select("_review", F.explode(F.array(examined("_text"))).alias("_seen"))
+            .select(F.col("_seen.features").alias("_features"), F.concat("_seen.votes", F.array(review)).alias("_all"))
             .join(F.broadcast(table), "_all")  # one row per pattern
             .select("_features", F.posexplode("_belief").alias("label", "weight")).where("weight > 0.01"))
     classifier = LogisticRegression(featuresCol="_features", labelCol="label", weightCol="weight", family="multinomial",
