@@ -73,6 +73,37 @@ def test_small_versions_cost_few_files(spark, tmp_path, monkeypatch):
     assert not [f for v in versions for f in v.iterdir() if "_SUCCESS" in f.name]
 
 
+def test_quick_checkpoints_last_until_the_files_are_published(spark, tmp_path, monkeypatch):
+    drop(str(tmp_path / "in"))
+    pub = Publisher(Workspace(spark, "quick-lists-test", root=str(tmp_path / "out")), str(tmp_path / "in"))
+    writers, write = [], pub._write_batch
+    # The stream opens its list of files taken with the settings that the publisher's own session has by then.
+    monkeypatch.setattr(pub, "_write_batch", lambda *batch: writers.append(spark.conf.get(CHECKPOINT_WRITER, None)) or write(*batch))
+    pub.publish_available()
+    assert len(writers) == len(FILES) and all(writers)
+
+
+def test_old_lists_of_files_taken_are_deleted_soon(spark, tmp_path):
+    settings = {"spark.sql.streaming.minBatchesToRetain": "1", "spark.sql.streaming.fileSource.log.compactInterval": "2"}
+    pub = Publisher(Workspace(spark, "short-lists-test", root=str(tmp_path / "out")), str(tmp_path / "in"))
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        for run in range(2):
+            for i in range(4 * run, 4 * run + 4):  # made-up files
+                (tmp_path / "in").mkdir(exist_ok=True)
+                (tmp_path / "in" / f"{i}.csv").write_text(f"origin,amount\ntown,{i}")
+                os.utime(tmp_path / "in" / f"{i}.csv", (1_700_000_000 + i, 1_700_000_000 + i))
+            assert pub.publish_available() == 4
+            time.sleep(1.1)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    lists = {p.name for p in next((tmp_path / "out").rglob("sources/0")).iterdir()}
+    assert "7.compact" in lists and not lists & {"0", "1.compact", "2"}
+    assert feed_rows(pub) == [("town", i, "insert", i + 1) for i in range(8)]
+
+
 def test_versions_are_written_without_caching_their_rows(spark, tmp_path, monkeypatch):
     drop(str(tmp_path / "in"))
     pub = Publisher(Workspace(spark, "uncached-test"), str(tmp_path / "in"))
