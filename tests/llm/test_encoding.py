@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from tidemark.llm.encoding import Encoder, encode_documents
+from tidemark.llm.encoding import Encoder, encode_documents, token_arrays
 
 tokenizers = pytest.importorskip("tokenizers")
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -50,6 +50,17 @@ def test_joined_words_equal_whole_words():
         assert encoder.encode_word(word) == encoder._ending.encode(word).ids
 
 
+def test_new_words_of_many_texts_are_encoded_together(monkeypatch):
+    plain, encoder, draw = tokenizers.Tokenizer.from_file(PATH), Encoder(PATH), random.Random(4)
+    words = ["".join(draw.choices("aeinstAEÉß'.,!10</w>", k=draw.randint(0, 9))) for _ in range(20_000)]
+    texts = [" ".join(words[i:i + 50]) for i in range(0, len(words), 50)] + [" ".join(words), None]
+    alone, encode = [], encoder.word_ids.encode
+    monkeypatch.setattr(encoder.word_ids, "encode", lambda word: alone.append(word) or encode(word))
+    for text, ids in zip([*texts, *odd_texts()], token_arrays(encoder, [*texts, *odd_texts()]), strict=True):
+        assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids, (text or "")[:40]
+    assert len(alone) < len(words) / 100
+
+
 def test_digests_of_odd_rows(spark):
     plain = tokenizers.Tokenizer.from_file(PATH)
     rows = [(i, t, "own") for i, t in enumerate([*odd_texts(), None])] * 2

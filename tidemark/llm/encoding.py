@@ -11,6 +11,7 @@ not separate words, the same is done with single tokens: byte-pair encoding is
 decided by pairs of neighbours.
 
 Most words of a corpus are known ones.  Each is encoded once and then looked up.
+Where only ids are wanted, the new words of many texts are encoded together.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 #: Texts longer than this many characters are encoded in halves.
 LONG_TEXT = 4096
@@ -50,7 +52,11 @@ CASELESS = {
 }
 #: Words of ASCII signs and Western European letters, and how such a tokenizer cuts them once they are in lower case.
 _WESTERN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
-_WESTERN_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+_WESTERN_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]| |[^ a-z0-9ß-öø-ÿ]+")
+#: Stands between words among packed token ids, which are all smaller.
+_BETWEEN = b"\xff" * 4
+#: So many parts of words are encoded as one text.
+_PARTS_A_TEXT = 1000
 
 
 def byte_letters() -> list[str]:
@@ -74,6 +80,24 @@ class Words(dict):
         return number
 
 
+class WordIds(dict):
+    """The token ids of every word met so far, as 32-bit numbers."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode, self.characters = encode, 0
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        self.add([word], [ids])
+        return ids
+
+    def add(self, words: list[str], ids: list[bytes]) -> None:
+        """Remember the ids of some new words."""
+        self.update(zip(words, ids))
+        self.characters += sum(map(len, words)) + 16 * len(words)
+
+
 class Encoder:
     """A tokenizer read from a ``tokenizers`` JSON file, which encodes long texts in halves and known words once."""
 
@@ -86,7 +110,8 @@ class Encoder:
 
     def forget(self) -> None:
         """Start with no known words."""
-        self.words = Words(self._encode_word if self._splits_at_blanks else self._encode_plainly)
+        encode = self._encode_word if self._splits_at_blanks else self._encode_plainly
+        self.words, self.word_ids = Words(encode), WordIds(encode)
         self._written: dict[Callable, list] = {}
 
     def close(self) -> None:
@@ -100,11 +125,55 @@ class Encoder:
 
     def numbers(self, text: str) -> list[int]:
         """The text as numbers of ``words``."""
-        if not self._splits_at_blanks:
-            return [self.words[text]] if text else []
-        if len(text) <= LONG_TEXT:
-            return list(map(self.words.__getitem__, _at_blanks(text)))
-        return self._encode_halves(text)
+        return self._looked_up(self._pieces(text), self.words.__getitem__)
+
+    def packed_texts(self, texts: list[str]) -> Iterator[bytes]:
+        """The token ids of each text as 32-bit numbers; the new words of all texts are encoded together."""
+        texts = list(map(self._pieces, texts))
+        self._learn({word for pieces in texts for words in pieces for word in words})
+        for pieces in texts:
+            yield b"".join(self._looked_up(pieces, self.word_ids.__getitem__))
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode all new Western words together for ``word_ids``, which takes less time than one by one."""
+        if not (self._splits_at_blanks and self._caseless and self._ends_words is not None):
+            return
+        words = [w for w in words if w not in self.word_ids and len(w) < LONG_STRETCH and "<|" not in w
+                 and (w.isascii() and w.isprintable() or _WESTERN.fullmatch(w))]
+        if not words:
+            return
+        parts = _WESTERN_PARTS.findall(" ".join(words).lower())
+        different = list({*parts} - {" "})
+        ids = {" ": _BETWEEN, **dict(zip(different, self._encode_parts(different)))}
+        self.word_ids.add(words, b"".join(map(ids.__getitem__, parts)).split(_BETWEEN))
+
+    def _encode_parts(self, parts: list[str]) -> Iterator[bytes]:
+        """The token ids of each part: one text holds many, and the last token of each part ends a word."""
+        spelled = [p if p.isascii() else _spelled_in_bytes(p) for p in parts]
+        texts = [" ".join(spelled[i:i + _PARTS_A_TEXT]) for i in range(0, len(spelled), _PARTS_A_TEXT)]
+        for encoded in self._at_spaces.encode_batch_fast(texts, add_special_tokens=False):
+            ids = np.array(encoded.ids, np.int32)
+            packed, start = ids.tobytes(), 0
+            for end in (4 * np.flatnonzero(self._ends_words[ids]) + 4).tolist():
+                yield packed[start:end]
+                start = end
+
+    @cached_property
+    def _at_spaces(self) -> Tokenizer:
+        """The merges alone, for parts of words with spaces between them."""
+        merges = Tokenizer(self.tokenizer.model)
+        merges.pre_tokenizer = WhitespaceSplit()
+        return merges
+
+    @cached_property
+    def _ends_words(self) -> np.ndarray | None:
+        """For each token id whether it ends a word; None if some words could end in another token."""
+        vocabulary, end = self.settings["model"]["vocab"], self._word_end
+        if not end or not all(b in vocabulary and b + end in vocabulary for b in _LETTERS):
+            return None
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[number for token, number in vocabulary.items() if token.endswith(end)]] = True
+        return ends
 
     def packed(self, numbers: list[int]) -> bytes:
         """The token ids of numbered words as 32-bit numbers."""
@@ -118,24 +187,32 @@ class Encoder:
             self.words.characters += len(known[-1]) + 16
         return "".join(map(known.__getitem__, numbers))
 
-    def _encode_halves(self, text: str) -> list[int]:
-        count = 1 << ((len(text) - 1) // LONG_TEXT).bit_length()
-        bounds = [len(text) * i // count for i in range(count + 1)]
-        pieces = [_at_blanks(text[a:b]) for a, b in zip(bounds, bounds[1:])]
-        if any(len(words) == 1 for words in pieces):  # a long stretch without a blank, which has its own halves
-            return list(map(self.words.__getitem__, _at_blanks(text)))
-        runs = [(words, list(map(self.words.__getitem__, words))) for words in pieces]
+    def _pieces(self, text: str) -> list[list[str]]:
+        """The words of a text; those of a long one by pieces of about equal length, which may cut words."""
+        if not self._splits_at_blanks:
+            return [[text] if text else []]
+        if len(text) > LONG_TEXT:
+            count = 1 << ((len(text) - 1) // LONG_TEXT).bit_length()
+            bounds = [len(text) * i // count for i in range(count + 1)]
+            pieces = [_at_blanks(text[a:b]) for a, b in zip(bounds, bounds[1:])]
+            if all(len(words) > 1 for words in pieces):  # else a long stretch without a blank, which has its own halves
+                return pieces
+        return [_at_blanks(text)]
+
+    def _looked_up(self, pieces: list[list[str]], look_up: Callable[[str], int | bytes]) -> list:
+        """What ``look_up`` gives for each word of a text, whose pieces are joined pair by pair."""
+        runs = [(words, list(map(look_up, words))) for words in pieces]
         while len(runs) > 1:
-            runs = [self._join_texts(*runs[i], *runs[i + 1]) for i in range(0, len(runs), 2)]
+            runs = [self._join_texts(*runs[i], *runs[i + 1], look_up) for i in range(0, len(runs), 2)]
         return runs[0][1]
 
-    def _join_texts(self, left: list[str], left_numbers: list[int], right: list[str],
-                    right_numbers: list[int]) -> tuple[list[str], list[int]]:
+    def _join_texts(self, left: list[str], left_numbers: list, right: list[str], right_numbers: list,
+                    look_up: Callable[[str], int | bytes]) -> tuple[list[str], list]:
         width = 1
         while True:
             a, b = left[-width:], right[:width]
             window = (" ".join(a) + " ".join(b)).split(" ")
-            numbers = list(map(self.words.__getitem__, window))
+            numbers = list(map(look_up, window))
             if ((len(a) == len(left) or numbers[0] == left_numbers[-width])
                     and (len(b) == len(right) or numbers[-1] == right_numbers[width - 1])):
                 left[-width:], left_numbers[-width:] = window, numbers
@@ -161,7 +238,7 @@ class Encoder:
 
         def encode(part: str) -> bytes:
             if not part.isascii():
-                part = "".join(map(_LETTERS.__getitem__, part.encode()))
+                part = _spelled_in_bytes(part)
             return array("i", [token.id for token in model.tokenize(part)]).tobytes()
 
         return lru_cache(1 << 17)(encode)
@@ -250,6 +327,10 @@ class Encoder:
 _LETTERS = byte_letters()
 
 
+def _spelled_in_bytes(part: str) -> str:
+    return "".join(map(_LETTERS.__getitem__, part.encode()))
+
+
 def _at_blanks(text: str) -> list[str]:
     return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
@@ -269,10 +350,22 @@ def encoder_of(path: str | None = None) -> Encoder:
 
 def token_arrays(encoder: Encoder, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
     """The token ids of each text as an array of 32-bit numbers; a null text is an empty one."""
-    for text in texts:
-        if encoder.words.characters > REMEMBERED:
+    for batch in _in_batches(texts):
+        if encoder.word_ids.characters > REMEMBERED:
             encoder.forget()
-        yield np.frombuffer(encoder.packed(encoder.numbers(text or "")), np.int32)
+        for ids in encoder.packed_texts(batch):
+            yield np.frombuffer(ids, np.int32)
+
+
+def _in_batches(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    held, size = [], 0
+    for text in texts:
+        held.append(text or "")
+        size += len(held[-1])
+        if size >= BATCH:
+            yield held
+            held, size = [], 0
+    yield held
 
 
 def encode_documents(docs: DataFrame, tokenizer: str | None = None, doc_id: str = "doc_id", text: str = "text",

@@ -12,8 +12,8 @@ Spark, and a reader of some documents opens only the shards that hold them.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -124,20 +124,23 @@ def write_tokens(docs: DataFrame, path: str, end_id: int, tokenizer: str | None
     document stays in one shard, so the longest one must fit into memory.
     """
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task on every core; threads of the tokenizer would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, start = encoder_of(tokenizer), 0
         documents, held, size, part = [], [], 0, 0
-        rows = chain.from_iterable(zip(b["doc"], b["text"], b["part"]) for b in batches)
-        for doc, value, part in rows:
-            ids = np.append(next(token_arrays(encoder, [value.as_py()])), np.int32(end_id))
-            documents.append(doc.as_py())
-            held.append(ids)
-            size += len(ids)
-            if size >= SHARD_IDS:
-                yield _shard(part.as_py(), start, documents, held)
-                documents, held, start, size = [], [], start + size, 0
+        for batch in batches:
+            part = batch["part"][0].as_py()
+            for doc, ids in zip(batch["doc"], token_arrays(encoder, (text.as_py() for text in batch["text"]))):
+                ids = np.append(ids, np.int32(end_id))
+                documents.append(doc.as_py())
+                held.append(ids)
+                size += len(ids)
+                if size >= SHARD_IDS:
+                    yield _shard(part, start, documents, held)
+                    documents, held, start, size = [], [], start + size, 0
         encoder.close()
         if held:
-            yield _shard(part.as_py(), start, documents, held)
+            yield _shard(part, start, documents, held)
 
     ordered = (docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
                    .repartitionByRange("doc", "text").sortWithinPartitions("doc", "text"))
